@@ -23,42 +23,64 @@ def long_values(df: DataFrame, cols: Sequence[str], name: str = "feature", value
     return df.select(*ids, *cols).unpivot(list(ids), list(cols), name, value)
 
 
+def _distinct_per_column(df: DataFrame, cols: Sequence[str]) -> DataFrame:
+    """Exact distinct non-null values per column position ``_i``.
+
+    Every cell becomes a (position, value as text) pair; ``distinct`` on the pairs has a
+    map-side partial phase, so each task ships only its own distinct pairs and the shuffle
+    grows with the number of distinct values rather than with rows times columns (one
+    aggregate of many ``count_distinct`` calls would copy every row once per column instead).
+    Text keeps values of every atomic type apart; negative zero is folded into zero first,
+    as grouping does.
+    """
+    def as_text(f: T.StructField):
+        c = F.col(f.name)
+        if isinstance(f.dataType, (T.FloatType, T.DoubleType)):
+            c = F.when(c == 0, F.lit(0.0)).otherwise(c)
+        if isinstance(f.dataType, (T.ArrayType, T.MapType, T.StructType)):
+            return F.to_json(c)
+        return c.cast("string")
+
+    fields = {f.name: f for f in df.schema.fields}
+    cells = F.array(*[F.struct(F.lit(i).alias("_i"), as_text(fields[c]).alias("_v")) for i, c in enumerate(cols)])
+    pairs = df.select(F.inline(cells)).where(F.col("_v").isNotNull()).distinct()
+    return pairs.groupBy("_i").agg(F.count(F.lit(1)).alias("_distinct"))
+
+
 def table_profile(df: DataFrame, table_name: str) -> DataFrame:
     """Per column: table rows, position, type, non-null and distinct non-null counts, numeric flag.
 
-    All counts come from one aggregate; exact distinct counts are computed by Spark's
-    distinct-aggregate rewrite (one expand and two aggregation phases).
+    Rows and non-null counts come from one plain aggregate; distinct counts from one
+    unpivot-and-deduplicate pass (see :func:`_distinct_per_column`).
     """
     fields = df.schema.fields
-    aggs = [F.count(F.lit(1)).alias("_rows")]
-    for i, f in enumerate(fields):
-        aggs.append(F.count(F.col(f.name)).alias(f"_nn{i}"))
-        aggs.append(F.count_distinct(F.col(f.name)).alias(f"_nd{i}"))
-    wide = df.agg(*aggs)
+    wide = df.agg(F.count(F.lit(1)).alias("_rows"), *[F.count(F.col(f.name)).alias(f"_nn{i}") for i, f in enumerate(fields)])
     numeric_types = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
     rows = F.array(*[
         F.struct(
+            F.lit(i).alias("_i"),
             F.lit(f.name).alias("column_name"),
             F.lit(i + 1).alias("position"),
             F.lit(f.dataType.simpleString()).alias("type_name"),
             F.col(f"_nn{i}").cast("long").alias("non_null"),
-            F.col(f"_nd{i}").cast("long").alias("distinct_values"),
             F.lit(isinstance(f.dataType, numeric_types)).alias("numeric"),
         )
         for i, f in enumerate(fields)
     ])
-    return wide.select(F.col("_rows").alias("rows"), F.inline(rows)).select(
+    per_column = wide.select(F.col("_rows").alias("rows"), F.inline(rows))
+    distinct = _distinct_per_column(df, [f.name for f in fields])
+    return per_column.join(distinct, "_i", "left").select(
         F.lit(table_name).alias("table_name"), "column_name", "position", "rows", "type_name",
-        "non_null", "distinct_values", "numeric")
+        "non_null", F.coalesce(F.col("_distinct"), F.lit(0)).cast("long").alias("distinct_values"), "numeric")
 
 
 def distinct_counts(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
-    """Exact distinct non-null values per column, from one aggregate."""
+    """Exact distinct non-null values per column (see :func:`_distinct_per_column`)."""
     cols = list(cols or df.columns)
-    wide = df.agg(*[F.count_distinct(F.col(c)).alias(f"_d{i}") for i, c in enumerate(cols)])
-    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_d{i}").cast("long").alias("distinct_values"))
-                      for i, c in enumerate(cols)])
-    return wide.select(F.inline(pairs))
+    names = F.array(*[F.struct(F.lit(i).alias("_i"), F.lit(c).alias("column_name")) for i, c in enumerate(cols)])
+    all_cols = df.sparkSession.range(1).select(F.inline(names))
+    return all_cols.join(_distinct_per_column(df, cols), "_i", "left").select(
+        "column_name", F.coalesce(F.col("_distinct"), F.lit(0)).cast("long").alias("distinct_values"))
 
 
 def value_counts(df: DataFrame, col: str) -> DataFrame:
