@@ -64,11 +64,12 @@ def phoneme_token_classifier(spark: SparkSession, tables_dir: str, prior_weight:
     prior = classes.withColumn("_share", F.col("_class_rows") / total)
     tokens = counts.select("phoneme").distinct().unionByName(train.sparkSession.range(1).select(unk.alias("phoneme")))
     # every token is scored against the classes it was seen with, plus the prior's best class
-    best_prior = prior.orderBy(F.col("_share").desc(), "label_id").limit(1).select("label_id", "_share")
+    # the prior's best class is one row, read once and used as a constant
+    best_prior = prior.orderBy(F.col("_share").desc(), "label_id").select("label_id", "_share").first()
     scored_pairs = counts.join(prior, "label_id", "inner").select(
         "phoneme", "label_id", (F.col("n") + prior_weight * F.col("_share")).alias("score"))
-    fallback = tokens.join(F.broadcast(best_prior), how="cross").select(
-        "phoneme", "label_id", (prior_weight * F.col("_share")).alias("score"))
+    fallback = tokens.select("phoneme", F.lit(best_prior["label_id"]).cast("int").alias("label_id"),
+                             F.lit(prior_weight * best_prior["_share"]).alias("score"))
     pairs = scored_pairs.unionByName(fallback)
     table = pairs.groupBy("phoneme").agg(F.min_by("label_id", F.struct((-F.col("score")).alias("s"), F.col("label_id").alias("l"))).alias("prediction"))
     key = F.when(F.col("_known").isNotNull(), F.col("phoneme")).otherwise(unk)
