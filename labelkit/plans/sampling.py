@@ -134,7 +134,8 @@ def pooled_bag_embeddings(spark: SparkSession, tables_dir: str, dim: int = 64, s
     """Mean of learned phoneme vectors per language, padding and unknown phonemes excluded.
 
     The vectors are a Word2Vec embedding learned on the training languages' inventories
-    (one sentence per inventory, phonemes in row order). Pooling joins each sound to its
+    (one sentence per inventory, phonemes in row order), trained on as many partitions as the
+    cluster has cores. Pooling joins each sound to its
     phoneme's vector and averages per language with a vector mean, so no bag is held whole.
     """
     from pyspark.ml.feature import Word2Vec
@@ -144,7 +145,9 @@ def pooled_bag_embeddings(spark: SparkSession, tables_dir: str, dim: int = 64, s
     train = t.join(_training_entities(spark, tables_dir, seed), KEY, "left_semi")
     sentences = train.groupBy("inventory_id").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("row_id", "phoneme"))), lambda s: s["phoneme"]).alias("tokens"))
-    w2v = Word2Vec(vectorSize=dim, minCount=1, seed=seed, inputCol="tokens", outputCol="_v", windowSize=5, maxIter=1)
+    # one training partition per core: the default of one would put every sentence through one task
+    w2v = Word2Vec(vectorSize=dim, minCount=1, seed=seed, inputCol="tokens", outputCol="_v", windowSize=5, maxIter=1,
+                   numPartitions=max(1, spark.sparkContext.defaultParallelism))
     vectors = w2v.fit(sentences).getVectors().select(F.col("word").alias("phoneme"), F.col("vector"))
     pooled = t.join(vectors, "phoneme", "inner").groupBy(KEY).agg(
         F.count(F.lit(1)).alias("tokens"), Summarizer.mean(F.col("vector")).alias("_mean"),
