@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from labelkit.operators.ranking import ordered_positions
+
 PAD, UNK = "<PAD>", "<UNK>"
 
 
@@ -67,11 +69,11 @@ def encode_bags(bags: DataFrame, tokens: str, vocab: DataFrame, out: str = "toke
 def pad_batches(df: DataFrame, ids: str, order: str, size: int, pad: int = 0) -> DataFrame:
     """Cut rows, in ``order``, into batches of ``size`` and right-pad ``ids`` to each batch's longest.
 
-    Adds ``batch``, ``padded_ids`` and ``length``. The position in ``order`` is one global
-    ranking of the bags (one row per entity, so its size is the entity count).
+    Adds ``batch``, ``padded_ids`` and ``length``. Positions in ``order`` come from a range
+    partitioning (:func:`labelkit.operators.ranking.ordered_positions`), so no task sorts all
+    bags; the longest bag is then found per batch.
     """
-    w = Window.orderBy(order)
-    with_pos = df.withColumn("_pos", F.row_number().over(w) - 1).withColumn(
+    with_pos = ordered_positions(df, [order], "_pos").withColumn(
         "batch", F.floor(F.col("_pos") / size).cast("int")).withColumn("length", F.size(ids).cast("int"))
     longest = F.max("length").over(Window.partitionBy("batch"))
     return with_pos.withColumn(

@@ -78,3 +78,24 @@ def rank_within(
     if size_col:
         out = out.withColumnRenamed("_rk_size", size_col)
     return out.drop(*bucket_keys, "_rk_local", "_rk_offset")
+
+
+def ordered_positions(df: DataFrame, order_cols: Sequence[str], pos_col: str = "position",
+                      partitions: int | None = None) -> DataFrame:
+    """Add ``pos_col``: the 0-based position of each row in ascending order of ``order_cols``
+    (which should identify a row, so that positions are unique).
+
+    An unpartitioned window would sort every row in one task. Here a range partitioning cuts
+    the order into ``partitions`` contiguous slices of similar size; each slice is numbered
+    locally, and a table of one row per slice gives its running offset. That table's size is
+    the partition count, so it is broadcast whatever the data size.
+    """
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    ranged = df.repartitionByRange(n, *order_cols).withColumn("_op_part", F.spark_partition_id())
+    counts = ranged.groupBy("_op_part").agg(F.count(F.lit(1)).alias("_op_n"))
+    before = Window.orderBy("_op_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_op_part", F.coalesce(F.sum("_op_n").over(before), F.lit(0)).alias("_op_offset"))
+    local = ranged.withColumn("_op_local", F.row_number().over(
+        Window.partitionBy("_op_part").orderBy(*[F.col(c) for c in order_cols])))
+    return local.join(F.broadcast(offsets), "_op_part", "inner").withColumn(
+        pos_col, (F.col("_op_offset") + F.col("_op_local") - 1).cast("long")).drop("_op_part", "_op_offset", "_op_local")

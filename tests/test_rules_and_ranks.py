@@ -72,3 +72,18 @@ def test_rank_without_groups_is_a_global_permutation(spark):
     df = spark.range(500).withColumn("u", uniform(1, "perm", "id"))
     got = sorted(r["rank"] for r in rank_within(df, [], "u", ["id"], rank_col="rank").collect())
     assert got == list(range(1, 501))
+
+
+def test_ordered_positions_equal_a_plain_sort(spark):
+    from labelkit.operators.ranking import ordered_positions
+
+    rng = random.Random(5)
+    keys = [f"k{rng.randrange(10**6):07d}" for _ in range(1500)]
+    keys = sorted(set(keys))
+    shuffled = keys[:]
+    rng.shuffle(shuffled)
+    df = spark.createDataFrame([(k,) for k in shuffled], "key string")
+    expected = {k: i for i, k in enumerate(keys)}
+    for parts in (1, 3, 7):
+        got = ordered_positions(df.repartition(parts), ["key"], "pos", partitions=parts)
+        assert {r["key"]: r["pos"] for r in got.collect()} == expected
