@@ -40,14 +40,17 @@ def _close(a, b) -> bool:
     return a == b
 
 
+def _sort_key(row) -> tuple:
+    return tuple((x is None, str(_norm(x))) for x in row)
+
+
 def compare(spark_df, tables_dir: str, sql: str) -> None:
     """Assert equal columns and equal rows as multisets, floats within 1e-6."""
     cols, drows = duck_rows(tables_dir, sql)
     assert cols == spark_df.columns, f"columns differ: {cols} vs {spark_df.columns}"
     srows = [tuple(r) for r in spark_df.collect()]
     assert len(srows) == len(drows), f"row counts differ: spark {len(srows)} duckdb {len(drows)}"
-    key = lambda r: tuple((x is None, str(_norm(x))) for x in r)
-    s_sorted, d_sorted = sorted(srows, key=key), sorted(drows, key=key)
+    s_sorted, d_sorted = sorted(srows, key=_sort_key), sorted(drows, key=_sort_key)
     bad = [(s, d) for s, d in zip(s_sorted, d_sorted) if not all(_close(x, y) for x, y in zip(s, d))]
     assert not bad, f"{len(bad)} rows differ, first: {bad[:3]}"
 
