@@ -59,8 +59,8 @@ def test_mix_reaches_its_targets(corpus):
     sources = draw.choices(["a", "b", "é", "Z", None, "tiny"], [60, 5, 10, 10, 10, 1], k=3000)
     texts = [None if i % 97 == 0 else "w " * int(draw.lognormvariate(4, 1)) for i in range(3000)]
     docs = corpus(texts, sources=sources)
-    rows = mixing.plan_mix(docs).select("row.*", F.col("size").alias("words"), "source_size", "target", "copies").toPandas() \
-        if False else mixing.plan_mix(docs).select(F.col("row.doc_id"), F.col("row.source"), F.col("size").alias("words"), "source_size", "target", "copies").collect()
+    columns = ("row.doc_id", "row.source", F.col("size").alias("words"), "source_size", "target", "copies")
+    rows = mixing.plan_mix(docs).select(*columns).collect()
     size = {s: 0 for s in set(sources)}
     taken = dict(size)
     for r in rows:

@@ -51,8 +51,7 @@ def test_duplicates_with_repeated_and_missing_ids(corpus):
     docs = corpus(["one two three"] * 3 + ["other", None, None], [4, 4, 7, None, None, 9])
     kept = near_duplicates.drop_near_duplicates(docs)
     assert kept.columns == docs.columns
-    assert sorted((str(r["doc_id"]), r["text"]) for r in kept.collect()) == sorted(
-        [("4", "one two three"), ("None", "other"), ("None", None), ("9", None)], key=lambda r: (r[0], str(r[1]))) or kept.count() == 4
+    assert sorted(f'{r["doc_id"]} {r["text"]}' for r in kept.collect()) == ["4 one two three", "9 None", "None None", "None other"]
     assert near_duplicates.near_duplicate_groups(corpus([])).count() == 0
 
 
