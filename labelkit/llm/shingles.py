@@ -13,20 +13,15 @@ class ShingleHasher:
     """Turns a text into the sorted distinct 64-bit hashes of its shingles of ``width`` words.
 
     Words are separated by ASCII white space, and A-Z count as a-z. A text with fewer words is one
-    shingle; a text without words has none. ``most_words`` bounds the table of known words, which
-    is emptied when full; hashes do not depend on it.
+    shingle; a text without words has none.
     """
 
-    def __init__(self, width: int = 5, most_words: int = 500_000):
-        self.width, self.most_words, self.known = width, most_words, {}
+    def __init__(self, width: int = 5):
+        self.width = width
 
     def hashes(self, text: str | None) -> np.ndarray:
         words = (text or "").encode().lower().split()
-        for word in set(words).difference(self.known):
-            self.known[word] = xxh3_64_intdigest(word)
-        codes = np.fromiter(map(self.known.__getitem__, words), np.uint64, len(words))
-        if len(self.known) > self.most_words:
-            self.known = {}
+        codes = np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words))
         if not len(codes):
             return codes
         width = min(self.width, len(codes))
