@@ -49,10 +49,10 @@ def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable[..., tuple
     return df.mapInArrow(run, target)
 
 
-def join_small(df: DataFrame, lookup: DataFrame, on: list[str], most_rows: int = 100_000) -> DataFrame:
-    """Inner join with a stored lookup table: broadcast if it is small, else a shuffled join,
-    whose hot keys adaptive execution splits."""
-    return df.join(F.broadcast(lookup) if lookup.count() <= most_rows else lookup, on)
+def join_small(df: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", most_rows: int = 100_000) -> DataFrame:
+    """Join with a stored lookup table of a few short columns: broadcast if it is counted to be
+    small, else a shuffled join, whose hot keys adaptive execution splits."""
+    return df.join(F.broadcast(lookup) if lookup.count() <= most_rows else lookup, on, how)
 
 
 def word_count(text: Column) -> Column:

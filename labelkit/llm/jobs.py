@@ -95,7 +95,7 @@ def license_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
 def learned_toxicity(spark: SparkSession, tables_dir: str, docs: DataFrame) -> ToxicityModel:
     """The lexicon learned from the labelled documents outside the held-out fifth."""
     labels = read_table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"))).select("doc_id", "toxic")
-    return learn_toxicity(docs.select("doc_id", "text").join(labels, "doc_id"))
+    return learn_toxicity(docs, labels)
 
 
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:

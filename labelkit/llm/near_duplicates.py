@@ -21,13 +21,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.llm.common import stored
+from labelkit.llm.common import join_small, stored
 from labelkit.llm.components import connected_components
 from labelkit.llm.shingles import MinHasher, ShingleHasher
 
 BANDS, ROWS = 32, 4
 # Signatures of 128 minima of texts with similarity 0.75 agree in fewer places once in a million.
 LEAST_AGREEMENT = 0.56
+# Up to so many ids (8 MB) go to every task to pick texts; beyond, texts are shuffled to the ids.
+MOST_SENT_IDS = 1_000_000
 
 
 def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
@@ -68,7 +70,8 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                     names=["id", "shingles"])
 
     rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
-    return rows.join(ids, "id", "left_semi").mapInArrow(hashed, "id long, shingles binary")
+    named = join_small(rows, stored(ids, "wanted-ids"), ["id"], "left_semi", MOST_SENT_IDS)
+    return named.mapInArrow(hashed, "id long, shingles binary")
 
 
 def _similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -191,10 +194,10 @@ def drop_near_duplicates(docs: DataFrame, **settings) -> DataFrame:
     The document with the smallest ``doc_id`` stays; of rows that share it, one. Rows without a
     ``doc_id`` all stay.
     """
-    groups = near_duplicate_groups(docs, **settings)
-    dropped = groups.where(F.col("component_id") != F.col("doc_id")).select("doc_id").distinct()
-    kept = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id")).join(
-        dropped, F.col("id") == F.col("doc_id"), "left_anti")
+    groups = stored(near_duplicate_groups(docs, **settings), "duplicate-groups")
+    dropped = groups.where(F.col("component_id") != F.col("doc_id")).select(F.col("doc_id").alias("id")).distinct()
+    rows = docs.select(F.struct("*").alias("row"), F.col("doc_id").cast("long").alias("id"))
+    kept = join_small(rows, stored(dropped, "dropped-ids"), ["id"], "left_anti", MOST_SENT_IDS)
     repeated = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where("count > 1")
     if repeated.isEmpty():
         return kept.select("row.*")

@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.llm.common import map_rows, stored
+from labelkit.llm.common import join_small, map_rows, stored
 
 # Letters of other alphabets that look like Latin ones, and digits and signs used as letters.
 LOOK_ALIKES = {
@@ -111,18 +111,20 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.5) ->
 
 
 def learn_toxicity(
-    labelled: DataFrame, most_rows: int = 8_000, least_contexts: int = 8, least_weight: float = 2.5,
+    docs: DataFrame, labels: DataFrame, most_rows: int = 8_000, least_contexts: int = 8, least_weight: float = 2.5,
     most_entries: int = 5_000,
 ) -> ToxicityModel:
-    """Learn entries, exceptions and the score's scale from ``doc_id``, ``text`` and ``toxic`` (0 or 1).
+    """Learn entries, exceptions and the score's scale from ``docs`` and their ``labels``.
 
     A phrase of a word and an entry is an exception if ``least_contexts`` places hold it and none of
-    them is toxic. The fit uses about ``most_rows`` rows, drawn by a hash of ``doc_id``; rows without a label, id
-    or text are left out. Without a toxic row the model has no entries and scores every text low.
+    them is toxic. ``labels`` holds ``doc_id`` and ``toxic`` (0 or 1). The fit uses about
+    ``most_rows`` of its rows, drawn by a hash of ``doc_id``, and the whole texts of these; rows
+    without a label, id or text are left out. Without a toxic row the model has no entries and scores every text low.
     """
-    rows = labelled.select("doc_id", F.col("text"), F.col("toxic").cast("int").alias("toxic")).dropna()
-    share = min(1.0, most_rows / max(1, rows.select("doc_id").count()))
-    rows = rows.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+    known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
+    share = min(1.0, most_rows / max(1, known.count()))
+    known = known.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
+    rows = stored(join_small(docs.select("doc_id", "text"), stored(known, "labels"), ["doc_id"]).dropna(), "labelled")
 
     folded = F.lower("text")
     folded = F.translate(folded, "".join(LOOK_ALIKES), "".join(LOOK_ALIKES.values()))

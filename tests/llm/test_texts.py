@@ -128,14 +128,14 @@ def test_toxicity_is_learned_and_sees_through_disguise(spark, corpus, odd_texts)
     disguised = len(texts)
     texts.append("worda GR0BN1K wordb grоbnik")  # digits and a Cyrillic letter
     docs = corpus(texts)
-    labelled = docs.join(spark.createDataFrame(labels, "doc_id long, toxic int"), "doc_id")
-    model = toxicity.learn_toxicity(labelled)
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    model = toxicity.learn_toxicity(docs, labelled)
     scores = {r["doc_id"]: r["score"] for r in toxicity.score_toxicity(docs, model).collect()}
     assert all((scores[i] >= 0.5) == bool(toxic) for i, toxic in labels)
     assert scores[disguised] >= 0.5 and all(scores[i] < 0.5 for i in range(len(odd_texts)))
     kept = toxicity.drop_toxic(docs, model)
     assert kept.columns == docs.columns and kept.count() == len(texts) - 81
-    assert toxicity.learn_toxicity(labelled.limit(0)).entries == {}
+    assert toxicity.learn_toxicity(docs, labelled.limit(0)).entries == {}
 
 
 def test_exception_phrases_spare_an_entry(corpus):
