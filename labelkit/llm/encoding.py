@@ -26,7 +26,7 @@ class TextEncoder:
     ids do not depend on it.
     """
 
-    def __init__(self, tokenizer_file: str, most_chunks: int = 700_000, longest_chunk: int = 64):
+    def __init__(self, tokenizer_file: str, most_chunks: int = 400_000, longest_chunk: int = 64):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
@@ -37,16 +37,17 @@ class TextEncoder:
 
     def encode(self, text: str) -> bytes:
         chunks = CHUNK.findall(text)
-        fresh = set(chunks).difference(self.known)
-        if fresh:
-            if any(map(OTHER_SPACE.search, fresh)):
-                return self._ids([text])[0]
-            if len(self.known) + len(fresh) > self.most_chunks:
-                self.known = {}
-                fresh = set(chunks)
-            fresh = self._learn(fresh)
-        ids = b"".join(map(self.known.__getitem__, chunks))
-        for chunk in fresh:
+        ids = list(map(self.known.get, chunks))
+        if None not in ids:
+            return b"".join(ids)
+        fresh = {chunk for chunk, known in zip(chunks, ids) if known is None}
+        if any(map(OTHER_SPACE.search, fresh)):
+            return self._ids([text])[0]
+        if len(self.known) + len(fresh) > self.most_chunks:
+            self.known = {}
+        added = self._learn(fresh)
+        ids = b"".join([self.known[chunk] if known is None else known for chunk, known in zip(chunks, ids)])
+        for chunk in added:
             if len(chunk) > self.longest_chunk:
                 del self.known[chunk]
         return ids
