@@ -52,7 +52,8 @@ def binarize_strict(c: str | Column) -> Column:
 def binarize_coerce(c: str | Column) -> Column:
     """``+`` gives 1.0, ``-`` gives 0.0, numeric text keeps its value, all else gives 0.0."""
     c = _col(c)
-    number = c.try_cast("double")
+    # a plain cast would also take Java's type suffixes, as in "1d"
+    number = F.when(c.rlike(r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"), c.try_cast("double"))
     return (
         F.when(c == "+", F.lit(1.0))
         .when(c == "-", F.lit(0.0))

@@ -165,9 +165,10 @@ def mixed_loss(pred: DataFrame, run: str = "run_id", label: str = "label_id", sc
 
 
 def tempered_probabilities(pred: DataFrame, scores: str = "logits", temperature: float = 0.8) -> DataFrame:
-    """``softmax(scores / temperature)`` and the class with the highest probability."""
+    """``softmax(scores / temperature)`` and the class with the highest score, which rounded
+    probabilities could tie."""
     return pred.withColumn("probabilities", softmax(scores, temperature)).withColumn(
-        "top_class", argmax_first("probabilities"))
+        "top_class", argmax_first(scores))
 
 
 def clean_history(log: DataFrame, run: str = "run_id", round_col: str = "round") -> DataFrame:

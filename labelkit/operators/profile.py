@@ -313,17 +313,16 @@ def token_bags(df: DataFrame, key: str, token: str, label: str, order: str,
     of the row with the highest ``order``.
 
     With ``part`` (a column that splits a key into bounded pieces, such as an inventory id),
-    each piece is collected first and pieces are concatenated per key in order, so the first
-    aggregation never holds more than one piece.
+    each piece is collected first, so the first aggregation never holds more than one piece; the
+    pieces of a key are then sorted together, as their rows may interleave.
     """
     rows = df.select(key, token, label, order, *([part] if part else []))
     if part:
         pieces = rows.groupBy(key, part).agg(
-            F.min(order).alias("_first"),
             F.array_sort(F.collect_list(F.when(F.col(token).isNotNull(), F.struct(order, token)))).alias("_toks"),
             F.max_by(label, order).alias("_label"), F.max(order).alias("_last"))
         bags = pieces.groupBy(key).agg(
-            F.flatten(F.transform(F.array_sort(F.collect_list(F.struct("_first", "_toks"))), lambda s: s["_toks"])).alias("_pairs"),
+            F.array_sort(F.flatten(F.collect_list("_toks"))).alias("_pairs"),
             F.max_by("_label", "_last").alias(label))
     else:
         bags = rows.groupBy(key).agg(

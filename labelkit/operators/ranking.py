@@ -19,6 +19,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from labelkit.sources.tables import cut_lineage
+
 DEFAULT_BUCKETS = 1024
 
 
@@ -88,10 +90,11 @@ def ordered_positions(df: DataFrame, order_cols: Sequence[str], pos_col: str = "
     An unpartitioned window would sort every row in one task. Here a range partitioning cuts
     the order into ``partitions`` contiguous slices of similar size; each slice is numbered
     locally, and a table of one row per slice gives its running offset. That table's size is
-    the partition count, so it is broadcast whatever the data size.
+    the partition count, so it is broadcast whatever the data size. The slices are written out
+    before they are counted, as a second run of the partitioning could cut them elsewhere.
     """
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order_cols).withColumn("_op_part", F.spark_partition_id())
+    ranged = cut_lineage(df.repartitionByRange(n, *order_cols).withColumn("_op_part", F.spark_partition_id()))
     counts = ranged.groupBy("_op_part").agg(F.count(F.lit(1)).alias("_op_n"))
     before = Window.orderBy("_op_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_op_part", F.coalesce(F.sum("_op_n").over(before), F.lit(0)).alias("_op_offset"))

@@ -201,21 +201,26 @@ def family_from_inventory_bags(spark: SparkSession, tables_dir: str, seed: int =
 
 
 def strict_table_classifier(spark: SparkSession, tables_dir: str, seed: int = SEED, hidden: tuple[int, ...] = (64,),
-                            out_dir: str | None = None) -> DataFrame:
+                            out_dir: str | None = None, most_fit_rows: int = 50_000, patience: int = 2) -> DataFrame:
     """A multilayer perceptron on the oversampled strict training set, up to 100 iterations in
     rounds of 10, keeping the round with the lowest validation loss; evaluated on the test side.
 
-    The validation rows are a hashed tenth of the original training rows, together with all
-    their oversampled copies, so no copy of a validation row is fitted on.
+    The oversampled set has as many rows as there are classes times rows of the largest class.
+    Of these, about ``most_fit_rows`` are drawn by hash for fitting and validation; every test
+    row is scored. The validation rows are a hashed tenth of the original training rows, together
+    with all their oversampled copies, so no copy of a validation row is fitted on. Fitting ends
+    after ``patience`` rounds without a lower validation loss.
     """
     out = _out(spark, out_dir, "strict-table-model")
-    prepared = prepared_training_set(spark, tables_dir, seed)
+    prepared = cut_lineage(prepared_training_set(spark, tables_dir, seed))
+    share = min(1.0, most_fit_rows / max(1, prepared.where(F.col("split") == "train").count()))
+    prepared = prepared.where((F.col("split") == "test") | (uniform(seed, "fit", *IDS, "copy") < share))
     feats = strict_numeric_export(spark, tables_dir).select(*IDS, F.array(*FEATURES).alias("features"))
     rows = prepared.join(feats, IDS, "inner").withColumn("_x", array_to_vector("features")) \
         .withColumn("_label", F.col("label_id").cast("double"))
     train = rows.where(F.col("split") == "train").withColumn("_valid", uniform(seed, "validation", *IDS) < 0.1)
     train = cut_lineage(train)
-    classes = train.agg(F.max("label_id")).first()[0] + 1
+    classes = prepared.agg(F.max("label_id")).first()[0] + 1
     layers = [len(FEATURES), *hidden, classes]
 
     def make(budget, previous):
@@ -226,9 +231,9 @@ def strict_table_classifier(spark: SparkSession, tables_dir: str, seed: int = SE
         return mlp
 
     result = fit_in_rounds(make, train.where(~F.col("_valid")), train.where(F.col("_valid")),
-                           [MLP_ROUND_ITERATIONS] * MLP_ROUNDS)
+                           [MLP_ROUND_ITERATIONS] * MLP_ROUNDS, patience=patience)
     result.history.write.mode("overwrite").parquet(os.path.join(out, "history"))
     PipelineModel(stages=[result.model]).write().overwrite().save(os.path.join(out, "model"))
-    pred = scored(result.model, rows.where(F.col("split") == "test")).select(*IDS, "label_id", "prediction")
+    pred = cut_lineage(scored(result.model, rows.where(F.col("split") == "test")).select(*IDS, "label_id", "prediction"))
     _write_reports(out, evaluation_tables(pred))
     return pred

@@ -87,3 +87,32 @@ def test_ordered_positions_equal_a_plain_sort(spark):
     for parts in (1, 3, 7):
         got = ordered_positions(df.repartition(parts), ["key"], "pos", partitions=parts)
         assert {r["key"]: r["pos"] for r in got.collect()} == expected
+
+
+def test_positions_are_complete_with_a_payload(spark):
+    from pyspark.sql import functions as F
+
+    from labelkit.operators.ranking import ordered_positions
+
+    rows = spark.range(0, 400_000, numPartitions=9).select(
+        F.xxhash64("id").alias("key"), F.repeat(F.lit("payload"), (F.col("id") % 7).cast("int")).alias("payload"))
+    placed = ordered_positions(rows, ["key"], "position", partitions=8)
+    found = placed.agg(F.count_distinct("position"), F.min("position"), F.max("position")).first()
+    assert tuple(found) == (400_000, 0, 399_999)
+
+
+def test_numbers_with_type_suffixes_are_no_numbers(spark):
+    from labelkit.functions.core import binarize_coerce
+
+    cells = {"1d": 0.0, "1.5f": 0.0, "1": 1.0, " 2.5e1 ": 25.0, "-.5": -0.5, "NaN": 0.0, "+": 1.0, "-": 0.0, "": 0.0, None: 0.0}
+    table = spark.createDataFrame([(c,) for c in cells], "cell string")
+    assert {r[0]: r[1] for r in table.select("cell", binarize_coerce("cell")).collect()} == cells
+
+
+def test_bags_keep_row_order_when_inventories_interleave(spark):
+    from labelkit.operators.profile import token_bags
+
+    rows = [(1, "l", "a", 1), (2, "l", "b", 2), (3, "l", "c", 1), (4, "l", "d", 2)]
+    table = spark.createDataFrame(rows, "row_id long, language string, phoneme string, inventory long").selectExpr("*", "'f' AS family")
+    bags = token_bags(table, "language", "phoneme", "family", "row_id", part="inventory").first()
+    assert bags["phonemes"] == ["a", "b", "c", "d"]
