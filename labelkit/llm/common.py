@@ -24,6 +24,18 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def text_rows(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of every row, about to go to Python.
+
+    By default Spark sends 10,000 rows at once, which for whole texts can fill an executor's
+    memory. A session that still has the default is set to 500.
+    """
+    batch = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if docs.sparkSession.conf.get(batch) == "10000":
+        docs.sparkSession.conf.set(batch, "500")
+    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+
+
 def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable[..., tuple | None]]) -> DataFrame:
     """Apply one Python function to every row, in Arrow batches.
 

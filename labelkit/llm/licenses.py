@@ -13,7 +13,7 @@ import re
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.llm.common import map_rows
+from labelkit.llm.common import map_rows, text_rows
 
 # Phrases that mark a licence by themselves.
 PHRASES = {"mit license": "mit", "apache license": "apache", "general public license": "gpl"}
@@ -134,6 +134,6 @@ def find_licenses(docs: DataFrame) -> DataFrame:
 
         return find
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(docs)
     return map_rows(rows, "doc_id long, n_words long, places array<struct<label:string,word:long>>,"
                           " labels array<string>, duty double", make)

@@ -21,7 +21,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.llm.common import join_small, stored
+from labelkit.llm.common import join_small, stored, text_rows
 from labelkit.llm.components import connected_components
 from labelkit.llm.shingles import MinHasher, ShingleHasher
 
@@ -53,7 +53,7 @@ def signatures(docs: DataFrame, width: int = 5) -> DataFrame:
                      pa.array([next(rows).tobytes() if len(s) else None for s in sets], pa.binary())],
                     names=["doc_id", "n_shingles", "same", "signature"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(docs)
     return rows.mapInArrow(sign, "doc_id long, n_shingles long, same binary, signature binary")
 
 
@@ -69,7 +69,7 @@ def _shingle_sets(docs: DataFrame, ids: DataFrame, width: int) -> DataFrame:
                     [part.column(0), pa.array([shingles.hashes(t.as_py()).tobytes() for t in part.column(1)], pa.binary())],
                     names=["id", "shingles"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(docs).withColumnRenamed("doc_id", "id")
     named = join_small(rows, stored(ids, "wanted-ids"), ["id"], "left_semi", MOST_SENT_IDS)
     return named.mapInArrow(hashed, "id long, shingles binary")
 

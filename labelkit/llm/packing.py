@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from labelkit.llm.common import text_rows
 from labelkit.llm.encoding import text_encoder
 
 PIECES = "doc_id long, start long, length int, doc_tokens long, ids binary"
@@ -54,7 +55,7 @@ def pack_documents(docs: DataFrame, tokenizer_file: str, end_id: int, longest: i
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, k) for c, k in zip(zip(*rows), kinds)], names=["doc_id", "start", "length", "doc_tokens", "ids"])
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(docs)
     return rows.mapInArrow(cut, PIECES).withColumn("sequence_id", F.monotonically_increasing_id())
 
 

@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.llm.common import map_rows
+from labelkit.llm.common import map_rows, stored, text_rows
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(
@@ -128,9 +128,10 @@ def credential_formats(docs: DataFrame, most_examples: int = 1_000) -> dict[str,
     ``most_examples``, drawn by hash. The threshold is what 99 of 100 of these reach themselves.
     Kinds with fewer than 20 examples get none.
     """
-    finds = map_rows(docs.select(F.col("text").cast("string")), "found array<struct<kind:string,credential:string>>",
+    finds = map_rows(text_rows(docs).select("text"), "found array<struct<kind:string,credential:string>>",
                      lambda: lambda text: ([(k, c) for k, _, _, c in known_spans(text or "")],))
-    distinct = finds.where(F.size("found") > 0).select(F.inline("found")).where(F.length("credential") <= 256).distinct()
+    found = finds.where(F.size("found") > 0).select(F.inline("found")).where(F.length("credential") <= 256)
+    distinct = stored(found.distinct(), "credentials")
     formats = {}
     for kind in KINDS[:3]:
         drawn = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("credential"), "credential").limit(most_examples).collect()
@@ -169,7 +170,7 @@ def find_secrets(docs: DataFrame, formats: dict[str, tuple[FormatAutomaton, floa
     count as empty and give no spans; repeated rows are searched each for itself; other columns
     are ignored; an empty table gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(docs)
     return map_rows(rows, f"doc_id long, spans {SPAN}",
                     lambda: (lambda find: lambda doc_id, text: (doc_id, find(text)))(_span_finder(formats)))
 

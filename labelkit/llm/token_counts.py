@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.llm.common import map_rows
+from labelkit.llm.common import map_rows, text_rows
 from labelkit.llm.encoding import text_encoder
 
 TREE = "chars array<int>, tokens array<int>"
@@ -103,7 +103,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
         return count
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(docs)
     return map_rows(rows, f"doc_id long, n_tokens long, {TREE}", make)
 
 
@@ -133,7 +133,7 @@ def recount_tokens(docs: DataFrame, counts: DataFrame, edits: DataFrame, tokeniz
 
     step = F.struct("step", F.col("start").cast("int").alias("start"), F.col("length").cast("int").alias("length"), "new")
     by_doc = edits.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.array_sort(F.collect_list(step)).alias("steps"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    texts = text_rows(docs)
     rows = texts.join(counts.select("doc_id", "chars", "tokens"), "doc_id").join(by_doc, "doc_id")
     return map_rows(rows.select("doc_id", "text", "chars", "tokens", "steps"),
                     f"doc_id long, n_tokens long, n_encoded long, {TREE}", make)

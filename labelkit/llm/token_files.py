@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from labelkit.llm.common import text_rows
 from labelkit.llm.encoding import text_encoder
 
 BLOCK_IDS = 1 << 16
@@ -97,7 +98,7 @@ def write_token_store(docs: DataFrame, path: str, tokenizer_file: str, end_id: i
         if names:
             yield block()
 
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(docs)
     ordered = rows.repartitionByRange("doc_id").sortWithinPartitions("doc_id")
     ordered.mapInArrow(pack, BLOCKS).write.parquet(path)
 

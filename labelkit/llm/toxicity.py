@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.llm.common import join_small, map_rows, stored
+from labelkit.llm.common import join_small, map_rows, stored, text_rows
 
 # Letters of other alphabets that look like Latin ones, and digits and signs used as letters.
 LOOK_ALIKES = {
@@ -93,7 +93,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Null and empty texts get the score of a text without hits. Repeated rows are scored each for
     itself; other columns are ignored; an empty table gives no rows.
     """
-    rows = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
+    rows = text_rows(docs)
     return map_rows(rows, "doc_id long, score double",
                     lambda: (lambda score: lambda doc_id, text: (doc_id, score(text)))(_scorer(model)))
 
@@ -124,7 +124,7 @@ def learn_toxicity(
     known = labels.select("doc_id", F.col("toxic").cast("int").alias("toxic")).dropna()
     share = min(1.0, most_rows / max(1, known.count()))
     known = known.where(F.pmod(F.xxhash64("doc_id", F.lit("fit")), F.lit(1_000_000)) < int(share * 1_000_000))
-    rows = stored(join_small(docs.select("doc_id", "text"), stored(known, "labels"), ["doc_id"]).dropna(), "labelled")
+    rows = stored(join_small(text_rows(docs), stored(known, "labels"), ["doc_id"]).dropna(), "labelled")
 
     folded = F.lower("text")
     folded = F.translate(folded, "".join(LOOK_ALIKES), "".join(LOOK_ALIKES.values()))
