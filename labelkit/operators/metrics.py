@@ -22,6 +22,19 @@ def confusion(pred: DataFrame, run: str, label: str, prediction: str) -> DataFra
     return pred.groupBy(run, label, prediction).agg(F.count(F.lit(1)).alias("n"))
 
 
+def confusion_pairs(pred: DataFrame, run: str = "run_id", label: str = "label_id", prediction: str = "prediction") -> DataFrame:
+    """Wrong (label, prediction) pairs ranked by ``errors`` within their run, with their share of
+    the run's errors and of the true class. Windows see one row per pair, not per example."""
+    of_class = Window.partitionBy(run, label)
+    pairs = confusion(pred, run, label, prediction).withColumn("_class", F.sum("n").over(of_class))
+    wrong = pairs.where(F.col(label) != F.col(prediction))
+    return wrong.select(
+        run, label, prediction, F.col("n").alias("errors"),
+        (F.col("n") / F.sum("n").over(Window.partitionBy(run))).alias("error_share"),
+        (F.col("n") / F.col("_class")).alias("class_share"),
+        F.row_number().over(Window.partitionBy(run).orderBy(F.desc("n"), label, prediction)).alias("rank"))
+
+
 def run_classes(pred: DataFrame, run: str, scores: str) -> DataFrame:
     """One row per (run, class 0..K-1)."""
     k = pred.groupBy(run).agg(F.max(F.size(scores)).alias("_k"))

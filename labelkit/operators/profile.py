@@ -95,6 +95,33 @@ def feature_value_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     return counts.withColumn("percent", F.lit(100.0) * F.col("rows") / total)
 
 
+def agreed_values(df: DataFrame, cols: Sequence[str], entity: str) -> DataFrame:
+    """Per entity and feature: the most frequent non-empty raw ``value`` (ties to the first in binary
+    order) and how many rows agree with it, conflict with it or have none."""
+    cells = long_values(df, cols, ids=[entity]).groupBy(entity, "feature", "raw_value").agg(F.count(F.lit(1)).alias("n"))
+    given = F.when(F.col("raw_value") != "", F.col("n"))
+    best = F.min(F.when(given.isNotNull(), F.struct((-F.col("n")).alias("less"), F.col("raw_value").alias("value"))))
+    found = cells.groupBy(entity, "feature").agg(
+        best.alias("_best"), F.sum("n").alias("rows"), F.coalesce(F.sum(given), F.lit(0)).alias("_given"))
+    agreeing = F.coalesce(-F.col("_best.less"), F.lit(0))
+    return found.select(entity, "feature", "_best.value", "rows", agreeing.alias("agreeing"),
+                        (F.col("_given") - agreeing).alias("conflicting"), (F.col("rows") - F.col("_given")).alias("missing"))
+
+
+def best_possible_accuracy(df: DataFrame, inputs: dict[str, Sequence[str]], label: str) -> DataFrame:
+    """For each named set of input columns, the accuracy that no classifier can exceed: every distinct
+    input gets its most frequent label. ``df`` holds one row per combination, ``n`` times."""
+    most = df.groupBy(label).agg(F.sum("n").alias("n")).agg(F.max("n")).first()[0]
+    found = None
+    for name, cols in inputs.items():
+        best = df.groupBy(*cols, label).agg(F.sum("n").alias("n")).groupBy(*cols).agg(F.max("n").alias("right"), F.sum("n").alias("n"))
+        one = best.agg(F.sum("n").alias("rows"), F.count(F.lit(1)).alias("distinct_inputs"), F.sum("right").alias("right")).where("rows > 0")
+        one = one.select(F.lit(name).alias("input"), "rows", "distinct_inputs",
+                         (F.lit(most).cast("long") / F.col("rows")).alias("majority_share"), (F.col("right") / F.col("rows")).alias("ceiling"))
+        found = one if found is None else found.unionByName(one)
+    return found
+
+
 def feature_cell_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Cells per (feature, raw value), null included; the shared first step of the domain profiles."""
     return long_values(df, cols).groupBy("feature", "raw_value").agg(F.count(F.lit(1)).alias("cells"))

@@ -22,7 +22,9 @@ from labelkit.functions.core import FEATURES, uniform
 from labelkit.operators import encode, metrics, sampling
 from labelkit.operators.models import fit_in_rounds, scored
 from labelkit.plans.sampling import IDS, entity_split, prepared_training_set
-from labelkit.plans.tables import FAMILY, KEY, SEED, labelled_numeric_table, per_language_split_dataset, strict_numeric_export
+from labelkit.plans.tables import (
+    FAMILY, KEY, SEED, coerced_rows, labelled_numeric_table, languoids, per_language_split_dataset, segments, strict_numeric_export,
+)
 from labelkit.sources.tables import cut_lineage, scratch_path
 
 LR_ROUNDS = (10, 25, 50, 100)
@@ -93,21 +95,34 @@ def feature_classifier(spark: SparkSession, tables_dir: str, seed: int = SEED, h
     return out.select(*IDS, "label_id", "prediction")
 
 
-def _segment_model(spark: SparkSession, tables_dir: str, seed: int, out: str):
-    """SMOTE, inverse-square-root class weights and logistic regression fitted in rounds."""
-    d = per_language_split_dataset(spark, tables_dir).select(*IDS, "features", "label_id", "split")
-    train = d.where(F.col("split") == "train")
-    balanced = sampling.smote(train.select(*IDS, "label_id", "features"), "features", "label_id", IDS, seed=seed)
+def _segment_rows(d: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Weighted rows to fit on and to choose the round with.
+
+    A hashed tenth of the training rows is set aside before SMOTE, so that no synthetic row is
+    made from a row that later judges the model.
+    """
+    train = d.where(F.col("split") == "train").select(*IDS, "label_id", "features")
+    train = cut_lineage(train.withColumn("_valid", uniform(seed, "validation", *IDS) < 0.1))
+    balanced = sampling.smote(train.where(~F.col("_valid")), "features", "label_id", IDS, seed=seed)
+    balanced = cut_lineage(balanced.withColumn("_x", array_to_vector("features")))
     counts = balanced.groupBy("label_id").agg(F.count(F.lit(1)).alias("n"))
-    labels = d.select("label_id").distinct()
-    weights = sampling.class_weights_inv_sqrt(labels.join(counts, "label_id", "left").fillna(0, ["n"]), "label_id", "n")
-    balanced = balanced.join(weights.select("label_id", "weight"), "label_id", "inner")
-    # a hashed tenth of the training rows (synthetic ones by their values) chooses the round
-    key = F.coalesce(F.concat_ws("|", *[F.col(c) for c in IDS]), F.to_json(F.col("features")))
-    balanced = balanced.withColumn("_valid", uniform(seed, "validation", key) < 0.1)
-    balanced = balanced.withColumn("_x", array_to_vector("features")).withColumn("_label", F.col("label_id").cast("double"))
-    balanced = cut_lineage(balanced)
-    fit_rows, valid_rows = balanced.where(~F.col("_valid")), balanced.where(F.col("_valid"))
+    labels = train.select("label_id").distinct().join(counts, "label_id", "left").fillna(0, ["n"])
+    weights = cut_lineage(sampling.class_weights_inv_sqrt(labels, "label_id", "n").select("label_id", "weight"))
+    valid = train.where(F.col("_valid")).withColumn("_x", array_to_vector("features"))
+    fit, valid = (rows.join(weights, "label_id").withColumn("_label", F.col("label_id").cast("double")) for rows in (balanced, valid))
+    return cut_lineage(fit), cut_lineage(valid)
+
+
+def family_from_segment_features(spark: SparkSession, tables_dir: str, seed: int = SEED,
+                                 out_dir: str | None = None) -> DataFrame:
+    """Train on SMOTE-balanced, class-weighted single-sound features; score held-out sounds.
+
+    The model, its ``label_dictionary`` (ids and family names), the history of rounds and the
+    metric tables are saved in the run's folder.
+    """
+    out = _out(spark, out_dir, "segment-features-model")
+    d = cut_lineage(per_language_split_dataset(spark, tables_dir).select(*IDS, "features", "label_id", "split"))
+    fit_rows, valid_rows = _segment_rows(d, seed)
 
     def make(budget, _previous):
         return LogisticRegression(featuresCol="_x", labelCol="_label", weightCol="weight", family="multinomial",
@@ -115,34 +130,33 @@ def _segment_model(spark: SparkSession, tables_dir: str, seed: int, out: str):
 
     result = fit_in_rounds(make, fit_rows, valid_rows, LR_ROUNDS, weight="weight")
     result.history.write.mode("overwrite").parquet(os.path.join(out, "history"))
-    return d, result
-
-
-def family_from_segment_features(spark: SparkSession, tables_dir: str, seed: int = SEED,
-                                 out_dir: str | None = None) -> DataFrame:
-    """Train on SMOTE-balanced, class-weighted single-sound features; score held-out sounds."""
-    out = _out(spark, out_dir, "segment-features-model")
-    d, result = _segment_model(spark, tables_dir, seed, out)
-    model_path = os.path.join(out, "model")
-    PipelineModel(stages=[result.model]).write().overwrite().save(model_path)
+    PipelineModel(stages=[result.model]).write().overwrite().save(os.path.join(out, "model"))
+    names = coerced_rows(spark, tables_dir).select("label_id", "family_name").distinct()
+    names.write.mode("overwrite").parquet(os.path.join(out, "label_dictionary"))
     test = d.where(F.col("split") == "test").withColumn("_x", array_to_vector("features"))
     pred = scored(result.model, test).select(*IDS, "label_id", "prediction")
     _write_reports(out, evaluation_tables(pred))
     return pred
 
 
+def score_with_saved_model(rows: DataFrame, model_dir: str) -> DataFrame:
+    """Add ``prediction`` and its ``family_name`` to rows with ``features``, from the folder that
+    :func:`family_from_segment_features` saved."""
+    model = PipelineModel.load(os.path.join(model_dir, "model"))
+    names = rows.sparkSession.read.parquet(os.path.join(model_dir, "label_dictionary"))
+    pred = scored(model, rows.withColumn("_x", array_to_vector("features")))
+    return pred.join(names.withColumnRenamed("label_id", "prediction"), "prediction", "left")
+
+
 def saved_model_batch_scoring(spark: SparkSession, tables_dir: str, seed: int = SEED,
-                              out_dir: str | None = None) -> DataFrame:
-    """Save the segment-feature model with its label dictionary, reload it, score every row."""
-    out = _out(spark, out_dir, "batch-scoring")
-    d, result = _segment_model(spark, tables_dir, seed, out)
-    model_path = os.path.join(out, "model")
-    PipelineModel(stages=[result.model]).write().overwrite().save(model_path)
-    labels = per_language_split_dataset(spark, tables_dir).select("label_id").distinct()
-    labels.write.mode("overwrite").parquet(os.path.join(out, "label_dictionary"))
-    reloaded = PipelineModel.load(model_path)
-    rows = d.withColumn("_x", array_to_vector("features"))
-    return scored(reloaded, rows).select(*IDS, "prediction")
+                              model_dir: str | None = None) -> DataFrame:
+    """Score every row with the saved segment-feature model in ``model_dir``; without one, the
+    model is trained and saved first."""
+    if model_dir is None:
+        model_dir = scratch_path(spark, "segment-features-model")
+        family_from_segment_features(spark, tables_dir, seed, model_dir)
+    rows = per_language_split_dataset(spark, tables_dir).select(*IDS, "features")
+    return score_with_saved_model(rows, model_dir).select(*IDS, "prediction")
 
 
 def _bag_vectors(rows: DataFrame, vocab: list[str]) -> DataFrame:
@@ -200,6 +214,33 @@ def family_from_inventory_bags(spark: SparkSession, tables_dir: str, seed: int =
     return pred
 
 
+def unlabelled_language_families(spark: SparkSession, tables_dir: str, seed: int = SEED,
+                                 model_dir: str | None = None) -> DataFrame:
+    """The likeliest family of every language that has sounds but no family label.
+
+    Scored with the bag classifier saved in ``model_dir``; without one, it is trained and saved
+    first. Sounds outside its vocabulary, and missing ones, count as unknown.
+    """
+    if model_dir is None:
+        model_dir = scratch_path(spark, "inventory-bags-model")
+        family_from_inventory_bags(spark, tables_dir, seed, model_dir)
+    model = PipelineModel.load(os.path.join(model_dir, "model"))
+    vocabulary = spark.read.parquet(os.path.join(model_dir, "vocabulary"))
+    tokens = [r["token"] for r in vocabulary.orderBy("token_id").collect()]
+
+    lang = languoids(spark, tables_dir).where(F.col(FAMILY).isNotNull())
+    rows = segments(spark, tables_dir).where(F.col(KEY).isNotNull()).select(KEY, "inventory_id", "phoneme")
+    rows = rows.join(lang.select(KEY), KEY, "left_anti")
+    known = vocabulary.select(F.col("token").alias("phoneme"), F.col("token").alias("_token"))
+    rows = rows.join(known, "phoneme", "left").fillna(encode.UNK, ["_token"])
+    pred = scored(model, _bag_vectors(rows, tokens)).select(
+        KEY, F.get(F.array(*map(F.lit, model.stages[0].labels)), "prediction").alias(FAMILY),
+        F.get("scores", "prediction").alias("probability"))
+    names = lang.where(F.col("family_name").isNotNull()).groupBy(FAMILY).agg(F.max_by("family_name", "line_no").alias("family_name"))
+    sounds = rows.groupBy(KEY).agg(F.count(F.lit(1)).alias("sounds"))
+    return pred.join(sounds, KEY).join(names, FAMILY, "left").select(KEY, "sounds", FAMILY, "family_name", "probability")
+
+
 def strict_table_classifier(spark: SparkSession, tables_dir: str, seed: int = SEED, hidden: tuple[int, ...] = (64,),
                             out_dir: str | None = None, most_fit_rows: int = 50_000, patience: int = 2) -> DataFrame:
     """A multilayer perceptron on the oversampled strict training set, up to 100 iterations in

@@ -26,6 +26,11 @@ def classification_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.classification_report(scored_examples(spark, tables_dir))
 
 
+def class_confusion_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the pairs of true and predicted class that are confused, most frequent first."""
+    return metrics.confusion_pairs(scored_examples(spark, tables_dir))
+
+
 def report_averages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Macro and weighted averages of the per-class report, over all and over seen classes."""
     return metrics.report_averages(metrics.classification_report(scored_examples(spark, tables_dir))).select(

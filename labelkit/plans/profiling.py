@@ -15,6 +15,7 @@ from labelkit.operators.sampling import sample_per_class
 from labelkit.plans.tables import (
     FAMILY, KEY, labelled_numeric_table, languoids, per_language_split_dataset, segments, strict_numeric_export,
 )
+from labelkit.sources.tables import cut_lineage
 
 
 def unmapped_value_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -28,6 +29,19 @@ def feature_value_domain(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.value_domain(segments(spark, tables_dir), FEATURES)
 
 
+def phoneme_feature_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The agreed value of every feature of every phoneme, and the rows that contradict it."""
+    rows = segments(spark, tables_dir).withColumn("phoneme", F.trim("phoneme"))
+    return profile.agreed_values(rows, FEATURES, "phoneme")
+
+
+def family_signal_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The highest accuracy that a family classifier could reach from features, phoneme or both."""
+    rows = per_language_split_dataset(spark, tables_dir).groupBy("features", "phoneme", "label_id").agg(F.count(F.lit(1)).alias("n"))
+    inputs = {"features": ["features"], "phoneme": ["phoneme"], "both": ["features", "phoneme"]}
+    return profile.best_possible_accuracy(cut_lineage(rows), inputs, "label_id")
+
+
 def feature_value_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows per (feature, raw value), null included, and their share of all segments rows."""
     return profile.feature_value_counts(segments(spark, tables_dir), FEATURES).select(

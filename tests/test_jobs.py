@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from labelkit.functions.core import FEATURES
-from labelkit.plans import classifiers, evaluation, generation, sampling, streams, words
+from labelkit.plans import classifiers, evaluation, generation, profiling, sampling, streams, words
 from labelkit.plans.tables import per_language_split_dataset
 from tests.oracle import multiset
 
@@ -125,3 +127,39 @@ def test_streaming_word_ingest_equals_the_batch_extraction(spark, small_dir):
     s = streams.streaming_word_ingest(spark, small_dir)
     b = words.extracted_words(spark, small_dir)
     assert multiset(s.collect()) == multiset(b.select(*s.columns).collect())
+
+
+def test_no_synthetic_sound_is_made_from_a_validation_row(spark):
+    # one class of 20 rows, each with its row number as the only feature value
+    d = spark.range(20).select(F.col("id").alias("row_id"), F.lit(1).cast("long").alias("line_no"), F.lit(0).alias("label_id"),
+                               F.array(F.col("id").cast("double"), F.pow(F.lit(2.0), F.col("id"))).alias("features"), F.lit("train").alias("split"))
+    fit, valid = classifiers._segment_rows(d, 42)
+    points = [r["features"] for r in fit.where("not synthetic").collect()]
+    assert 0 < valid.count() and len(points) + valid.count() == 20 and fit.count() == 50
+    for r in fit.where("synthetic").collect():
+        x = r["features"]
+        assert any(a[0] <= x[0] <= b[0] and (x[0] - a[0]) * (b[1] - a[1]) == pytest.approx((x[1] - a[1]) * (b[0] - a[0]))
+                   for a in points for b in points if a[0] < b[0])
+
+
+def test_ceiling_gives_each_input_its_most_frequent_label(spark, small_dir):
+    rows = per_language_split_dataset(spark, small_dir).select("features", "phoneme", "label_id").collect()
+    inputs = {"features": lambda r: tuple(r[0]), "phoneme": lambda r: r[1], "both": lambda r: (tuple(r[0]), r[1])}
+    found = {r["input"]: r for r in profiling.family_signal_ceiling(spark, small_dir).collect()}
+    assert set(found) == set(inputs)
+    for name, key in inputs.items():
+        labels = {}
+        for r in rows:
+            labels.setdefault(key(r), Counter())[r["label_id"]] += 1
+        assert found[name]["distinct_inputs"] == len(labels)
+        assert found[name]["ceiling"] == pytest.approx(sum(max(c.values()) for c in labels.values()) / len(rows))
+
+
+def test_every_unlabelled_language_gets_a_trained_family(spark, small_dir):
+    lang = spark.read.parquet(f"{small_dir}/languoids.parquet").where("family_glottocode is not null")
+    seg = spark.read.parquet(f"{small_dir}/segments.parquet").where("glottocode is not null")
+    expected = {r[0]: r[1] for r in seg.join(lang, "glottocode", "left_anti").groupBy("glottocode").count().collect()}
+    found = classifiers.unlabelled_language_families(spark, small_dir).collect()
+    assert {r["glottocode"]: r["sounds"] for r in found} == expected and len(found) == len(expected)
+    families = {r[0] for r in lang.select("family_glottocode").collect()}
+    assert all(r["family_glottocode"] in families and 0 < r["probability"] <= 1 for r in found)
