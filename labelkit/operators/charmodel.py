@@ -58,12 +58,16 @@ def distributions(counts: DataFrame, masked: list[int]) -> DataFrame:
 
 
 def predict(windows: DataFrame, dist: DataFrame, k: int, keys, context: str = "context") -> DataFrame:
-    """Add ``prediction``: the best target of the longest training history matching the context."""
-    h = windows.select(*keys, F.explode(_histories(F.col(context), k)).alias("h"))
+    """Add ``prediction``: the best target of the longest training history matching the context.
+
+    Every context matches the empty history, so that one is looked up once and not joined.
+    """
+    h = windows.select(*keys, F.explode(_histories(F.col(context), k)).alias("h")).where("h.order > 0")
     h = h.select(*keys, F.col("h.key").alias("key"), F.col("h.order").alias("order"))
     matched = h.join(dist.select("key", "order", "best"), ["key", "order"], "inner")
-    best = matched.groupBy(*keys).agg(F.max_by("best", "order").cast("int").alias("prediction"))
-    return windows.join(best, list(keys), "left")
+    best = matched.groupBy(*keys).agg(F.max_by("best", "order").alias("prediction"))
+    anywhere = dist.where("order = 0").select("best").scalar()
+    return windows.join(best, list(keys), "left").withColumn("prediction", F.coalesce("prediction", anywhere).cast("int"))
 
 
 class NextCharModel:
@@ -102,7 +106,8 @@ class NextCharModel:
         ``^`` to the context size; characters are drawn from ``count^(1/T)`` of the longest
         matching history, with ``^`` and ``<UNK>`` masked, until ``$`` or until the word plus
         one start mark reaches ``max_length`` symbols. Every round is one join of the open
-        samples with the history table, and the lineage is cut after each round.
+        samples with the history table, and the lineage is cut after each round. It ends early
+        when no sample is open.
         """
         a = self.alphabet
         lookup = F.create_map(*[x for s, i in sorted(a.items()) for x in (F.lit(s), F.lit(i))])
@@ -118,18 +123,22 @@ class NextCharModel:
         state = state.withColumn("done", F.size("word") >= limit)
         spark = prompts.sparkSession
         rounds = prompts.agg(F.max(max_length)).first()[0] or 0
+        anywhere = self.dist.where("order = 0").select("dist").scalar()
         finished = None
         for step in range(int(rounds)):
             open_ = state.where(~F.col("done"))
             closed = state.where(F.col("done"))
             finished = closed if finished is None else finished.unionByName(closed)
+            if open_.isEmpty():
+                state = open_
+                break
             hist = F.concat(F.array_repeat(F.lit(start_id), F.lit(self.k)), F.array(F.lit(start_id)), F.col("word"))
             ctx = F.slice(hist, -self.k, self.k)
-            cand = open_.withColumn("_ctx", ctx).withColumn("_h", F.explode(self._lookup_keys(F.col("_ctx"), start_id)))
+            cand = open_.withColumn("_ctx", ctx).withColumn("_h", F.explode(self._lookup_keys(F.col("_ctx"), start_id))).where("_h.order > 0")
             cand = cand.select(*open_.columns, F.col("_h.key").alias("key"), F.col("_h.order").alias("order"))
             matched = cand.join(self.dist.select("key", "order", "dist"), ["key", "order"], "inner")
             best = matched.groupBy(prompt_id, "sample").agg(F.max_by("dist", "order").alias("dist"))
-            step_rows = open_.join(best, [prompt_id, "sample"], "left")
+            step_rows = open_.join(best, [prompt_id, "sample"], "left").withColumn("dist", F.coalesce("dist", anywhere))
             weights = F.transform("dist", lambda e: F.pow(e["count"].cast("double"), 1.0 / F.col(temperature)))
             total = F.aggregate(weights, F.lit(0.0), lambda acc, w: acc + w)
             cum = F.transform(weights, lambda w, i: F.aggregate(F.slice(weights, 1, i + 1), F.lit(0.0), lambda acc, x: acc + x))

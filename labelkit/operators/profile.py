@@ -292,17 +292,18 @@ def feature_histogram(df: DataFrame, split: str, features: str, names: Sequence[
     """Equal-width bins per (split, feature) over that split's own range; empty bins included.
 
     The range is widened to ``lo ± 0.5`` for a constant feature, and the maximum goes to the
-    last bin. Cells are binned by an equi-join with the (split, feature) range table, which has
-    one row per split and feature.
+    last bin. Equal cells are counted first, so only distinct values are joined with the table of
+    ranges, which has one row per split and feature.
     """
-    cells = df.select(split, F.posexplode(features).alias("_pos", "_x"))
+    cells = df.select(split, F.posexplode(features).alias("_pos", "_x")).groupBy(split, "_pos", "_x").agg(
+        F.count(F.lit(1)).alias("_cells"))
     ranges = cells.groupBy(split, "_pos").agg(F.min("_x").alias("_lo0"), F.max("_x").alias("_hi0"))
     ranges = ranges.withColumn("_lo", F.when(F.col("_lo0") == F.col("_hi0"), F.col("_lo0") - 0.5).otherwise(F.col("_lo0"))) \
         .withColumn("_hi", F.when(F.col("_lo0") == F.col("_hi0"), F.col("_hi0") + 0.5).otherwise(F.col("_hi0"))) \
         .withColumn("_w", (F.col("_hi") - F.col("_lo")) / bins)
     binned = cells.join(ranges.select(split, "_pos", "_lo", "_w"), [split, "_pos"], "inner").withColumn(
         "bin", F.least(F.greatest(F.floor((F.col("_x") - F.col("_lo")) / F.col("_w")), F.lit(0)), F.lit(bins - 1)).cast("int"))
-    counts = binned.groupBy(split, "_pos", "bin").agg(F.count(F.lit(1)).alias("rows"))
+    counts = binned.groupBy(split, "_pos", "bin").agg(F.sum("_cells").alias("rows"))
     grid = ranges.withColumn("bin", F.explode(F.sequence(F.lit(0), F.lit(bins - 1))))
     names_arr = F.array(*[F.lit(n) for n in names])
     out = grid.join(counts, [split, "_pos", "bin"], "left")

@@ -125,13 +125,27 @@ def _slots(classes: DataFrame, label: str, extra: str) -> DataFrame:
     return chunks.withColumn("slot", F.explode(F.sequence(lo.cast("long"), hi.cast("long")))).drop("_chunk")
 
 
+def _join_drawn(draws: DataFrame, ranked: DataFrame, label: str, draw_id: str, class_draws: Column) -> DataFrame:
+    """The rows of ``ranked`` that ``draws`` name by class and ``_rank``; both hold the class size ``_n``.
+
+    Each class is drawn about ``class_draws`` times, which in a small class can all fall on one
+    row. Rows are therefore repeated once for every ``CHUNK`` draws they can expect, and the draws
+    are dealt over the repeats, so that no join key grows with the data.
+    """
+    repeats = F.greatest(F.ceil(class_draws / (F.col("_n") * CHUNK)), F.lit(1)).cast("int")
+    dealt = draws.withColumn("_repeat", F.pmod(F.col(draw_id), repeats).cast("int")).drop("_n")
+    repeated = ranked.withColumn("_repeat", F.explode(F.sequence(F.lit(0), repeats - 1))).drop("_n")
+    return dealt.join(repeated, [label, "_rank", "_repeat"], "inner").drop("_rank", "_repeat")
+
+
 def oversample_random(train: DataFrame, label: str, id_cols: Sequence[str], seed: int = 42,
                       copy_col: str = "copy") -> DataFrame:
     """All rows once (copy 0) plus, for each class of n rows, L - n draws with replacement from
     the class (copy 1, 2, ... numbered per class), L the largest class size.
 
     A draw picks rank ``floor(u * n) + 1`` within the class and joins on (class, rank); ranks
-    are exact and skew-proof, and the slot table is generated on the executors in chunks.
+    are exact, the slot table is generated on the executors in chunks, and rows of small classes
+    are repeated before the join, so that neither side has a hot key.
     """
     draw = uniform(seed, "oversample_rank", *id_cols)
     ranked = rank_within(train.withColumn("_u", draw), [label], "_u", list(id_cols), rank_col="_rank",
@@ -140,8 +154,9 @@ def oversample_random(train: DataFrame, label: str, id_cols: Sequence[str], seed
     classes = counts.withColumn("_extra", F.max("_n").over(Window.partitionBy()) - F.col("_n"))
     slots = _slots(classes, label, "_extra").withColumn(
         "_rank", (F.floor(uniform(seed, "oversample_pick", label, "slot") * F.col("_n")) + 1).cast("long"))
-    copies = slots.select(label, "_rank", F.col("slot").cast("int").alias(copy_col)).join(
-        ranked.drop("_n"), [label, "_rank"], "inner").drop("_rank")
+    largest = counts.select(F.max("_n")).scalar()
+    copies = _join_drawn(slots.select(label, "_rank", "_n", F.col("slot").cast("int").alias(copy_col)), ranked,
+                         label, copy_col, largest - F.col("_n"))
     originals = ranked.drop("_rank", "_n").withColumn(copy_col, F.lit(0))
     return originals.unionByName(copies)
 
@@ -163,8 +178,9 @@ def resample_weighted(train: DataFrame, label: str, id_cols: Sequence[str], seed
     draws = draws.join(classes.drop("_classes"), "_class_index", "inner")
     draws = draws.withColumn("_rank", (F.floor(uniform(seed, "resample_row", "draw") * F.col("_n")) + 1).cast("long"))
     ranked = rank_within(train.withColumn("_u", uniform(seed, "resample_rank", *id_cols)), [label], "_u",
-                         list(id_cols), rank_col="_rank").drop("_u")
-    return draws.select("draw", label, "_rank").join(ranked, [label, "_rank"], "inner").drop("_rank")
+                         list(id_cols), rank_col="_rank", size_col="_n").drop("_u")
+    per_class = counts.select(F.sum("_n") / F.count(F.lit(1))).scalar()
+    return _join_drawn(draws.select("draw", label, "_rank", "_n"), ranked, label, "draw", per_class)
 
 
 def sample_per_class(df: DataFrame, label: str, id_cols: Sequence[str], k: int, seed: int = 42) -> DataFrame:

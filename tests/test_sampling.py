@@ -57,6 +57,21 @@ def test_random_oversample_matches_the_largest_class_and_keeps_originals(spark):
     assert all(label_of[r["row_id"]] == r["label_id"] for r in rows)
 
 
+def test_rows_of_tiny_classes_are_drawn_in_full_when_dealt_over_repeats(spark, monkeypatch):
+    df = labelled(spark, {0: 900, 1: 1, 2: 3}).select("row_id", "label_id")
+    columns = ["row_id", "label_id", "copy"]
+    whole = sampling.oversample_random(df, "label_id", ["row_id"], 42).select(columns).collect()
+    drawn = sampling.resample_weighted(df, "label_id", ["row_id"], 42).select("draw", "row_id").collect()
+    monkeypatch.setattr(sampling, "CHUNK", 10)
+    dealt = sampling.oversample_random(df, "label_id", ["row_id"], 42).select(columns).collect()
+    assert sorted(dealt) == sorted(whole)
+    assert Counter(r["label_id"] for r in dealt) == {0: 900, 1: 900, 2: 900}
+    assert sorted(r["copy"] for r in dealt if r["label_id"] == 1) == list(range(900))
+    again = sampling.resample_weighted(df, "label_id", ["row_id"], 42).select("draw", "row_id").collect()
+    assert sorted(again) == sorted(drawn)
+    assert sorted(r["draw"] for r in again) == list(range(1, 905))
+
+
 def test_weighted_resample_draws_as_many_rows_and_balances_classes(spark):
     df = labelled(spark).select("row_id", "label_id")
     out = sampling.resample_weighted(df, "label_id", ["row_id"], 42).collect()
