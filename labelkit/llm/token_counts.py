@@ -38,6 +38,8 @@ class TokenTree:
             if m.start() - cuts[-1] >= segment:
                 cuts.append(m.start())
         parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
+        if len(parts) > 1:
+            encoder.encode(text)  # meets all words at once, which is faster than segment by segment
         leaves = 1 << (len(parts) - 1).bit_length()
         chars, tokens = np.zeros(2 * leaves, np.int32), np.zeros(2 * leaves, np.int32)
         chars[leaves : leaves + len(parts)] = [len(p) for p in parts]
