@@ -3,13 +3,15 @@
 The patterns' finds are labelled credentials. For each kind a probabilistic automaton is inferred
 from them: their prefix tree, whose states are merged while their counts are statistically
 compatible (the Hoeffding bound). Every other long mix of letters and digits is then scored by how
-much likelier it is under one of the automata than as ordinary text.
+much likelier it is under one of the automata than as ordinary text, whose characters are counted
+over all other words of the corpus.
 """
 
 import math
 import re
 from collections import Counter
 from collections.abc import Iterator
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -23,6 +25,7 @@ ASSIGN = re.compile(
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
+WORD = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
 NAMES = ("passw", "secret", "token", "api")
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
@@ -44,6 +47,10 @@ def shape(credential: str) -> str:
                    for c in credential)
 
 
+# How many characters each sign of a shape stands for; other signs stand for themselves.
+ALIKE = {"0": 10, "a": 6, "z": 20, "A": 26}
+
+
 class FormatAutomaton:
     """A probabilistic automaton merged from the prefix tree of example strings."""
 
@@ -64,6 +71,7 @@ class FormatAutomaton:
             self.count[at][self.END] += times
         self.bound = math.sqrt(0.5 * math.log(2 / alpha))
         self._merge_states()
+        self.steps = self._scored_steps()
 
     def _merge_states(self) -> None:
         """Settle the states from the root on: merge each new one into a compatible settled one."""
@@ -111,59 +119,158 @@ class FormatAutomaton:
                 else:
                     self.next[into][symbol] = child
 
+    def _scored_steps(self) -> dict[int, tuple[dict[str, tuple[float, int]], float]]:
+        """For each state the log probability and target of its symbols, and that of any other symbol."""
+        steps, waiting = {}, [0]
+        while waiting:
+            at = waiting.pop()
+            if at not in steps:
+                n = self.count[at].total() - self.count[at][self.END]
+                steps[at] = ({s: (math.log((self.count[at][s] + 0.01) / (n + 0.1)), to) for s, to in self.next[at].items()},
+                             math.log(0.01 / (n + 0.1)))
+                waiting += self.next[at].values()
+        return steps
+
+    def log_probability(self, made: str) -> float:
+        """Natural log of the probability of a shape of this length; after an unseen symbol it starts anew."""
+        at, total = 0, 0.0
+        for symbol in made:
+            known, unseen = self.steps[at]
+            score, at = known.get(symbol, (unseen, 0))
+            total += score
+        return total
+
     def likelihood(self, word: str) -> float:
         """Mean natural log of the probability of each symbol, smoothed for unseen ones."""
-        at, total = 0, 0.0
-        for symbol in word:
-            n = self.count[at].total() if at is not None else 0
-            total += math.log((self.count[at][symbol] + 0.01) / (n + 1)) if n else math.log(0.01)
-            at = self.next[at].get(symbol) if at is not None else None
-        return total / max(1, len(word))
+        return self.log_probability(word) / max(1, len(word))
 
 
-def credential_formats(docs: DataFrame, most_examples: int = 1_000) -> dict[str, tuple[FormatAutomaton, float]]:
-    """Infer one automaton for each kind of credential, with the lowest score that still counts.
+def _style(word: str) -> str:
+    return "lower" if word == word.lower() else "upper" if word == word.upper() else "title" if word.istitle() else "mixed"
+
+
+class OrdinaryWords:
+    """A character model of ordinary words: each character given the two before it, and the use of capitals.
+
+    ``counts`` holds, over distinct words, every three characters in a row (small letters, with two
+    spaces before the word) and every style. One count of each is set aside for characters not seen
+    there, so that a word which alone has some characters in a row is no evidence for itself.
+    """
+
+    SIGNS = "abcdefghijklmnopqrstuvwxyz0123456789+/_.=-"
+
+    def __init__(self, counts: dict[str, int]):
+        styles = {style: counts.get(style, 0) + 1 for style in ("lower", "upper", "title", "mixed")}
+        self.words = sum(styles.values())
+        self.styles = {style: math.log(n / self.words) for style, n in styles.items()}
+        shorter: list[Counter[str]] = [Counter(), Counter(), Counter({g: n for g, n in counts.items() if len(g) == 3})]
+        for gram, n in shorter[2].items():
+            shorter[1][gram[1:]] += n
+            shorter[0][gram[2:]] += n
+        chances = {sign: 1 / len(self.SIGNS) for sign in self.SIGNS}
+        for length, grams in enumerate(shorter, 1):
+            seen, kinds = Counter(), Counter()
+            for gram, n in grams.items():
+                seen[gram[:-1]] += n
+                kinds[gram[:-1]] += 1
+            before = {"": [""], " ": [" ", *self.SIGNS]}["" if length == 1 else " "]
+            if length == 3:
+                before = [a + b for a in before for b in before if b != " " or a == " "]
+            chances = {
+                b + sign: (max(0, grams[b + sign] - 1) + kinds[b] * chances[(b + sign)[1:] if length > 1 else sign]) / seen[b]
+                if seen[b] else chances[(b + sign)[1:] if length > 1 else sign]
+                for b in before for sign in self.SIGNS}
+        self.logs = {gram: math.log(chance) for gram, chance in chances.items()}
+
+    @staticmethod
+    def grams(word: str) -> Iterator[str]:
+        padded = "  " + word.lower()
+        return (padded[i : i + 3] for i in range(len(word)))
+
+    def log_probability(self, word: str) -> float:
+        """Natural log of the probability of a word of this length."""
+        style = _style(word)
+        free = sum(c.isalpha() for c in word) * math.log(2) if style == "mixed" else 0.0
+        return sum(map(self.logs.__getitem__, self.grams(word))) + self.styles[style] - free
+
+
+class CredentialFormats:
+    """Automata by kind, each with its number of distinct credentials, and the model of ordinary words."""
+
+    def __init__(self, automata: dict[str, tuple[FormatAutomaton, int]], ordinary: OrdinaryWords):
+        self.automata, self.ordinary = automata, ordinary
+
+    def likelier(self, word: str) -> bool:
+        """Whether the word is likelier a credential of some kind than an ordinary word, both as
+        common as in the corpus."""
+        made = shape(word)
+        ordinary = self.ordinary.log_probability(word) + math.log(self.ordinary.words)
+        spread = sum(math.log(ALIKE.get(symbol, 1)) for symbol in made)
+        return any(automaton.log_probability(made) - spread + math.log(n) > ordinary for automaton, n in self.automata.values())
+
+
+def _credentials_and_words(text: str | None) -> tuple[list[tuple[str, str]]]:
+    """Kind and string of the patterns' finds, and as kind ``word`` all words outside of them."""
+    known = known_spans(text or "")
+    found = {(kind, credential) for kind, _, _, credential in known}
+    for m in WORD.finditer(text or ""):
+        if not any(a < m.end() and m.start() < b for _, a, b, _ in known):
+            found.add(("word", m[0]))
+    return (list(found),)
+
+
+def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    counts: Counter[str] = Counter()
+    for batch in batches:
+        for word in batch["credential"]:
+            counts[_style(word)] += 1
+            counts.update(OrdinaryWords.grams(word))
+    yield pd.DataFrame({"gram": list(counts), "n": list(counts.values())}).astype({"gram": object, "n": "int64"})
+
+
+def credential_formats(docs: DataFrame, most_examples: int = 1_000) -> CredentialFormats:
+    """Infer one automaton for each kind of credential, and count the characters of ordinary words.
 
     All texts are searched; of the distinct credentials found, each kind's automaton learns from
-    ``most_examples``, drawn by hash. The threshold is what 99 of 100 of these reach themselves.
+    ``most_examples``, drawn by hash. Words and credentials of over 256 characters teach nothing.
     Kinds with fewer than 20 examples get none.
     """
     finds = map_rows(text_rows(docs).select("text"), "found array<struct<kind:string,credential:string>>",
-                     lambda: lambda text: ([(k, c) for k, _, _, c in known_spans(text or "")],))
+                     lambda: _credentials_and_words)
     found = finds.where(F.size("found") > 0).select(F.inline("found")).where(F.length("credential") <= 256)
     distinct = stored(found.distinct(), "credentials")
-    formats = {}
+    grams = distinct.where("kind = 'word'").select("credential").mapInPandas(_count_grams, "gram string, n long")
+    ordinary = OrdinaryWords({r["gram"]: r["n"] for r in grams.groupBy("gram").agg(F.sum("n").alias("n")).collect()})
+    sizes = {r["kind"]: r["count"] for r in distinct.where("kind != 'word'").groupBy("kind").count().collect()}
+    automata = {}
     for kind in KINDS[:3]:
-        drawn = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("credential"), "credential").limit(most_examples).collect()
-        if len(drawn) >= 20:
-            shapes = Counter(shape(r["credential"]) for r in drawn)
-            automaton = FormatAutomaton(shapes)
-            scores = sorted(automaton.likelihood(s) for s in shapes.elements())
-            formats[kind] = (automaton, scores[len(scores) // 100])
-    return formats
+        if sizes.get(kind, 0) >= 20:
+            drawn = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("credential"), "credential").limit(most_examples).collect()
+            automata[kind] = (FormatAutomaton(Counter(shape(r["credential"]) for r in drawn)), sizes[kind])
+    return CredentialFormats(automata, ordinary)
 
 
-def _span_finder(formats: dict[str, tuple[FormatAutomaton, float]]):
+def _span_finder(formats: CredentialFormats):
     order = {kind: i for i, kind in enumerate(KINDS)}
+    likelier = lru_cache(100_000)(formats.likelier)
 
     def find(text: str | None) -> list[tuple[str, int, int]]:
         known = [(k, a, b) for k, a, b, _ in known_spans(text or "")]
-        for m in CANDIDATE.finditer(text or "") if formats else ():
+        for m in CANDIDATE.finditer(text or "") if formats.automata else ():
             word = m[0].rstrip(".=-")
             digits = sum(c.isdigit() for c in word)
             if digits < 3 or sum(c.isalpha() for c in word) < 3:
                 continue
             if any(a < m.end() and m.start() < b for _, a, b in known):
                 continue
-            made = shape(word)
-            if any(automaton.likelihood(made) >= least for automaton, least in formats.values()):
+            if likelier(word):
                 known.append(("format", m.start(), m.start() + len(word)))
         return sorted(known, key=lambda s: (s[1], order[s[0]]))
 
     return find
 
 
-def find_secrets(docs: DataFrame, formats: dict[str, tuple[FormatAutomaton, float]]) -> DataFrame:
+def find_secrets(docs: DataFrame, formats: CredentialFormats) -> DataFrame:
     """``doc_id`` and ``spans`` (kind, start, end in code points) for every row's whole text.
 
     ``format`` marks finds of the automata; they never overlap the patterns' finds. Null texts
@@ -175,7 +282,7 @@ def find_secrets(docs: DataFrame, formats: dict[str, tuple[FormatAutomaton, floa
                     lambda: (lambda find: lambda doc_id, text: (doc_id, find(text)))(_span_finder(formats)))
 
 
-def mask_secrets(docs: DataFrame, formats: dict[str, tuple[FormatAutomaton, float]], mask: str = "[secret]") -> DataFrame:
+def mask_secrets(docs: DataFrame, formats: CredentialFormats, mask: str = "[secret]") -> DataFrame:
     """All rows and columns, with every secret in ``text`` replaced by ``mask``. Null stays null."""
 
     @F.pandas_udf("string")

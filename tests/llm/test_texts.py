@@ -79,6 +79,17 @@ def test_secrets_by_pattern_and_by_format(corpus, odd_texts):
     assert again == 0 and masked.where("text is null").count() == 1
 
 
+def test_formats_weigh_a_word_against_ordinary_ones():
+    # the credentials are made up: random small letters, which only the ordinary words' characters tell apart
+    draw = random.Random(4)
+    words = ["".join(draw.choices(["ta", "ne", "ri", "so"], k=5)) for _ in range(900)]
+    keys = ["".join(draw.choices("abcdefghijklmnopqrstuvwxyz", k=20)) for _ in range(60)]
+    counts = Counter(gram for word in set(words) for gram in [*secrets.OrdinaryWords.grams(word), "lower"])
+    automaton = secrets.FormatAutomaton(Counter(map(secrets.shape, keys[:50])))
+    formats = secrets.CredentialFormats({"assign": (automaton, 50)}, secrets.OrdinaryWords(counts))
+    assert all(map(formats.likelier, keys)) and not any(map(formats.likelier, words))
+
+
 def test_automaton_prefers_its_own_format():
     automaton = secrets.FormatAutomaton(Counter({"A0A0A0A0": 50, "A0A0": 50}))
     assert len(automaton.next[0]) == 1
