@@ -2,13 +2,14 @@
 
 The patterns' finds are labelled credentials. For each kind a probabilistic automaton is inferred
 from them: their prefix tree, whose states are merged while their counts are statistically
-compatible (the Hoeffding bound). Every other long mix of letters and digits is then scored by how
-much likelier it is under one of the automata than as ordinary text, whose characters are counted
-over all other words of the corpus.
+compatible (the Hoeffding bound). Every other word of six or more characters is then scored by how much
+likelier it is under one of the automata than as ordinary text, whose characters are counted over
+all other words of the corpus.
 """
 
 import math
 import re
+import string
 from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
@@ -24,8 +25,8 @@ ASSIGN = re.compile(
     r"""(password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", re.IGNORECASE | re.ASCII)
 ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
-CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{16,}")
-WORD = re.compile(r"[A-Za-z0-9+/_.=-]{6,}")
+# As long as the shortest credential that the patterns take, without the signs that end a sentence.
+WORD = re.compile(r"(?<![A-Za-z0-9+/_.=-])[A-Za-z0-9+/_.=-]{5,}[A-Za-z0-9+/_]")
 NAMES = ("passw", "secret", "token", "api")
 SPAN = "array<struct<kind:string,start:int,end:int>>"
 
@@ -41,14 +42,17 @@ def known_spans(text: str) -> list[tuple[str, int, int, str]]:
     return found + [("hex", *m.span(), m[0]) for m in HEX.finditer(text)]
 
 
+LIKE = str.maketrans({c: "0" if c.isdigit() else "a" if "a" <= c <= "f" else "z" if c.islower() else "A"
+                      for c in string.ascii_letters + string.digits})
+
+
 def shape(credential: str) -> str:
     """The credential with like characters made equal: digits, a-f, other small letters, capitals."""
-    return "".join("0" if c.isdigit() else "a" if "a" <= c <= "f" else "z" if c.islower() else "A" if c.isupper() else c
-                   for c in credential)
+    return credential.translate(LIKE)
 
 
-# How many characters each sign of a shape stands for; other signs stand for themselves.
-ALIKE = {"0": 10, "a": 6, "z": 20, "A": 26}
+# Natural log of how many characters each sign of a shape stands for; other signs stand for themselves.
+SPREAD = [(symbol, math.log(n)) for symbol, n in {"0": 10, "a": 6, "z": 20, "A": 26}.items()]
 
 
 class FormatAutomaton:
@@ -185,7 +189,7 @@ class OrdinaryWords:
     @staticmethod
     def grams(word: str) -> Iterator[str]:
         padded = "  " + word.lower()
-        return (padded[i : i + 3] for i in range(len(word)))
+        return map("".join, zip(padded, padded[1:], padded[2:]))
 
     def log_probability(self, word: str) -> float:
         """Natural log of the probability of a word of this length."""
@@ -204,9 +208,11 @@ class CredentialFormats:
         """Whether the word is likelier a credential of some kind than an ordinary word, both as
         common as in the corpus."""
         made = shape(word)
-        ordinary = self.ordinary.log_probability(word) + math.log(self.ordinary.words)
-        spread = sum(math.log(ALIKE.get(symbol, 1)) for symbol in made)
-        return any(automaton.log_probability(made) - spread + math.log(n) > ordinary for automaton, n in self.automata.values())
+        needed = self.ordinary.log_probability(word) + math.log(self.ordinary.words)
+        needed += sum(made.count(symbol) * spread for symbol, spread in SPREAD)
+        # no shape has a probability above one, which settles most ordinary words
+        return any(math.log(n) > needed and automaton.log_probability(made) + math.log(n) > needed
+                   for automaton, n in self.automata.values())
 
 
 def _credentials_and_words(text: str | None) -> tuple[list[tuple[str, str]]]:
@@ -219,13 +225,19 @@ def _credentials_and_words(text: str | None) -> tuple[list[tuple[str, str]]]:
     return (list(found),)
 
 
-def _count_grams(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    counts: Counter[str] = Counter()
-    for batch in batches:
-        for word in batch["credential"]:
-            counts[_style(word)] += 1
-            counts.update(OrdinaryWords.grams(word))
-    yield pd.DataFrame({"gram": list(counts), "n": list(counts.values())}).astype({"gram": object, "n": "int64"})
+def _ordinary_words(words: DataFrame) -> OrdinaryWords:
+    """Count the characters of distinct words."""
+
+    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        counts: Counter[str] = Counter()
+        for batch in batches:
+            for word in batch["credential"]:
+                counts[_style(word)] += 1
+                counts.update(OrdinaryWords.grams(word))
+        yield pd.DataFrame({"gram": list(counts), "n": list(counts.values())}).astype({"gram": object, "n": "int64"})
+
+    grams = words.select("credential").mapInPandas(count, "gram string, n long").groupBy("gram").agg(F.sum("n").alias("n"))
+    return OrdinaryWords({r["gram"]: r["n"] for r in grams.collect()})
 
 
 def credential_formats(docs: DataFrame, most_examples: int = 1_000) -> CredentialFormats:
@@ -239,15 +251,13 @@ def credential_formats(docs: DataFrame, most_examples: int = 1_000) -> Credentia
                      lambda: _credentials_and_words)
     found = finds.where(F.size("found") > 0).select(F.inline("found")).where(F.length("credential") <= 256)
     distinct = stored(found.distinct(), "credentials")
-    grams = distinct.where("kind = 'word'").select("credential").mapInPandas(_count_grams, "gram string, n long")
-    ordinary = OrdinaryWords({r["gram"]: r["n"] for r in grams.groupBy("gram").agg(F.sum("n").alias("n")).collect()})
     sizes = {r["kind"]: r["count"] for r in distinct.where("kind != 'word'").groupBy("kind").count().collect()}
     automata = {}
     for kind in KINDS[:3]:
         if sizes.get(kind, 0) >= 20:
             drawn = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("credential"), "credential").limit(most_examples).collect()
             automata[kind] = (FormatAutomaton(Counter(shape(r["credential"]) for r in drawn)), sizes[kind])
-    return CredentialFormats(automata, ordinary)
+    return CredentialFormats(automata, _ordinary_words(distinct.where("kind = 'word'")))
 
 
 def _span_finder(formats: CredentialFormats):
@@ -256,15 +266,9 @@ def _span_finder(formats: CredentialFormats):
 
     def find(text: str | None) -> list[tuple[str, int, int]]:
         known = [(k, a, b) for k, a, b, _ in known_spans(text or "")]
-        for m in CANDIDATE.finditer(text or "") if formats.automata else ():
-            word = m[0].rstrip(".=-")
-            digits = sum(c.isdigit() for c in word)
-            if digits < 3 or sum(c.isalpha() for c in word) < 3:
-                continue
-            if any(a < m.end() and m.start() < b for _, a, b in known):
-                continue
-            if likelier(word):
-                known.append(("format", m.start(), m.start() + len(word)))
+        for m in WORD.finditer(text or "") if formats.automata else ():
+            if likelier(m[0]) and not any(a < m.end() and m.start() < b for _, a, b in known):
+                known.append(("format", *m.span()))
         return sorted(known, key=lambda s: (s[1], order[s[0]]))
 
     return find

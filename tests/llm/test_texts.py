@@ -90,6 +90,19 @@ def test_formats_weigh_a_word_against_ordinary_ones():
     assert all(map(formats.likelier, keys)) and not any(map(formats.likelier, words))
 
 
+def test_short_credentials_and_ones_of_few_digits_are_found(corpus):
+    # the credentials are made up: random letters and digits
+    draw = random.Random(6)
+    signs = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789"
+    prose = [" ".join("".join(draw.choices(["ta", "ne", "ri", "so"], k=draw.randint(3, 6))) for _ in range(40)) for _ in range(60)]
+    known = [f'token = "{"".join(draw.choices(signs, k=20))}"' for _ in range(60)]
+    hidden = ["".join(draw.choices(signs[:n], k=k)) for n, k in [(52, 20), (52, 32), (62, 12), (62, 15), (62, 40)]]
+    docs = corpus(prose + known + [f"see {key}. There" for key in hidden])
+    found = [r["spans"] for r in secrets.find_secrets(docs, secrets.credential_formats(docs)).orderBy("doc_id").collect()]
+    assert [[tuple(s) for s in spans] for spans in found[120:]] == [[("format", 4, 4 + len(key))] for key in hidden]
+    assert not any(found[:60])
+
+
 def test_automaton_prefers_its_own_format():
     automaton = secrets.FormatAutomaton(Counter({"A0A0A0A0": 50, "A0A0": 50}))
     assert len(automaton.next[0]) == 1
