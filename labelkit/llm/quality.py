@@ -2,8 +2,9 @@
 
 Counts over each whole text become a vector of transformed rates. For every language and source
 the minimum-covariance-determinant method estimates the vectors' centre and covariance from the
-three quarters of documents that lie closest together, and documents far from the centre by
-Mahalanobis distance are rejected. Everything runs as DataFrame functions.
+half of the documents that lie closest together, starting from medians, so that junk may fill almost
+half of a group. Documents far from the centre by Mahalanobis distance are rejected. Everything runs
+as DataFrame functions.
 """
 
 from __future__ import annotations
@@ -17,8 +18,10 @@ SYMBOLS = "#*$%&|<>"
 RATES = ("word_length", "symbols", "dup_lines", "repeats")
 # The squared distance that 1 in 100,000 normal vectors of four values exceeds.
 FAR = 28.5
-# The covariance of the nearest three quarters of normal vectors of four values, times this, is that of all.
-NEAR_SHARE, CONSISTENCY = 0.75, 1.485
+# The covariance of the nearest half of normal vectors of four values, times this, is that of all.
+NEAR_SHARE, CONSISTENCY = 0.5, 2.109
+# The median deviation from the median of normal values, times this, is their standard deviation.
+DEVIATION = 1.4826
 
 
 def text_counts(docs: DataFrame) -> DataFrame:
@@ -113,6 +116,19 @@ def _estimates(rows: DataFrame, scale: float, least_spread: float) -> DataFrame:
     return found.drop(*(f"c{i}{j}" for i in range(len(RATES)) for j in range(i + 1)))
 
 
+def _first_estimates(rows: DataFrame, least_spread: float) -> DataFrame:
+    """Like :func:`_estimates`, from each rate's median and median deviation alone, which junk in
+    under half of a group cannot move far."""
+    centres = stored(rows.groupBy("group").agg(
+        *(F.percentile_approx(name, 0.5, 1000).alias(f"mean_{name}") for name in RATES)), "quality-medians")
+    apart = join_small(rows, centres, ["group"]).groupBy("group").agg(
+        *(F.percentile_approx(F.abs(F.col(name) - F.col(f"mean_{name}")), 0.5, 1000).alias(f"apart_{name}") for name in RATES))
+    factor = [
+        (F.sqrt((F.col(f"apart_{name}") * DEVIATION) ** 2 + least_spread**2) if i == j else F.lit(0.0)).alias(f"l{i}{j}")
+        for i, name in enumerate(RATES) for j in range(i + 1)]
+    return join_small(apart, centres, ["group"]).select("group", *(f"mean_{name}" for name in RATES), *factor)
+
+
 def judge_quality(
     docs: DataFrame, rounds: int = 3, far: float = FAR, least_group: int = 50, least_spread: float = 0.1,
 ) -> DataFrame:
@@ -134,8 +150,8 @@ def judge_quality(
         F.to_json(F.struct("lang", "source")).alias("own"), "group", (F.col("in_group") >= least_group).alias("judged"))
     rows = join_small(counted.withColumn("own", F.to_json(F.struct("lang", "source"))), stored(groups, "quality-groups"), ["own"])
 
-    # start from all documents, then keep to the nearest three quarters of the last estimate
-    estimates = stored(_estimates(rows, 1.0, least_spread), "quality-estimates")
+    # start from the medians, then keep to the nearest half of the last estimate
+    estimates = stored(_first_estimates(rows, least_spread), "quality-estimates")
     for _ in range(rounds):
         placed = join_small(rows, estimates, ["group"]).withColumn("distance", _squared_distance())
         reach = stored(placed.groupBy("group").agg(F.percentile_approx("distance", NEAR_SHARE, 1000).alias("reach")), "quality-reach")

@@ -189,3 +189,13 @@ def test_quality_counts_and_outliers(corpus, odd_texts):
     few = quality.judge_quality(corpus(["some text"] * 3, [1, 1, None], [None] * 3, [None, "a", None])).collect()
     assert [r["outlier"] for r in few] == [False] * 3
     assert quality.judge_quality(corpus([])).count() == 0
+
+
+def test_quality_rejects_junk_that_fills_nearly_half_a_group(corpus):
+    draw = random.Random(9)
+    texts = [" ".join("".join(draw.choices("abcdefgh", k=draw.randint(2, 8))) for _ in range(150)) for _ in range(200)]
+    for i in range(90):  # made-up junk: signs in many words, and a passage said again and again
+        words = texts[i].split()
+        texts[i] = " ".join([w + "##" * draw.randint(0, 2) for w in words[:100]] + words[:5] * draw.randint(8, 12))
+    found = quality.judge_quality(corpus(texts)).orderBy("doc_id").collect()
+    assert [r["outlier"] for r in found] == [True] * 90 + [False] * 110
