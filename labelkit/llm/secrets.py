@@ -130,8 +130,9 @@ class FormatAutomaton:
             at = waiting.pop()
             if at not in steps:
                 n = self.count[at].total() - self.count[at][self.END]
-                steps[at] = ({s: (math.log((self.count[at][s] + 0.01) / (n + 0.1)), to) for s, to in self.next[at].items()},
-                             math.log(0.01 / (n + 0.1)))
+                # half a count more for each of the ten symbols, which weighs much where examples are few
+                steps[at] = ({s: (math.log((self.count[at][s] + 0.5) / (n + 5)), to) for s, to in self.next[at].items()},
+                             math.log(0.5 / (n + 5)))
                 waiting += self.next[at].values()
         return steps
 
@@ -245,7 +246,8 @@ def credential_formats(docs: DataFrame, most_examples: int = 1_000) -> Credentia
 
     All texts are searched; of the distinct credentials found, each kind's automaton learns from
     ``most_examples``, drawn by hash. Words and credentials of over 256 characters teach nothing.
-    Kinds with fewer than 20 examples get none.
+    A single example is enough: the fewer there are, the more states merge and the less certain
+    each symbol is.
     """
     finds = map_rows(text_rows(docs).select("text"), "found array<struct<kind:string,credential:string>>",
                      lambda: _credentials_and_words)
@@ -254,7 +256,7 @@ def credential_formats(docs: DataFrame, most_examples: int = 1_000) -> Credentia
     sizes = {r["kind"]: r["count"] for r in distinct.where("kind != 'word'").groupBy("kind").count().collect()}
     automata = {}
     for kind in KINDS[:3]:
-        if sizes.get(kind, 0) >= 20:
+        if kind in sizes:
             drawn = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("credential"), "credential").limit(most_examples).collect()
             automata[kind] = (FormatAutomaton(Counter(shape(r["credential"]) for r in drawn)), sizes[kind])
     return CredentialFormats(automata, _ordinary_words(distinct.where("kind = 'word'")))

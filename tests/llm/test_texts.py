@@ -103,6 +103,16 @@ def test_short_credentials_and_ones_of_few_digits_are_found(corpus):
     assert not any(found[:60])
 
 
+def test_few_credentials_teach_a_format(corpus):
+    # the credentials are made up: random capitals and digits
+    draw = random.Random(7)
+    key = lambda: "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=24))
+    prose = [" ".join("".join(draw.choices(["ta", "ne", "ri", "so"], k=draw.randint(3, 6))) for _ in range(40)) for _ in range(20)]
+    docs = corpus(prose + [f"token = {key()}", f"token = {key()}", f"see {key()} there"])
+    found = [r["spans"] for r in secrets.find_secrets(docs, secrets.credential_formats(docs)).orderBy("doc_id").collect()]
+    assert [tuple(s) for s in found[-1]] == [("format", 4, 28)] and not any(found[:20])
+
+
 def test_automaton_prefers_its_own_format():
     automaton = secrets.FormatAutomaton(Counter({"A0A0A0A0": 50, "A0A0": 50}))
     assert len(automaton.next[0]) == 1
