@@ -31,10 +31,8 @@ def text_counts(docs: DataFrame) -> DataFrame:
     a word that equal an earlier line); ``n_repeat_words`` (words inside three-word windows that
     occur twice or more in the text). All are 0 for null and empty texts.
 
-    Repeated windows are found by sorting numbers whose upper bits are a hash of the window and
-    whose lower bits, as many as the text needs, are its place. Even among a million words two
-    different windows share the upper bits in about one text of thirty, and far more rarely in
-    shorter ones.
+    Repeated windows are found by sorting their 64-bit hashes, each with its place. Even among ten
+    million words two different windows share a hash in about one text of 400,000.
     """
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))
@@ -45,25 +43,23 @@ def text_counts(docs: DataFrame) -> DataFrame:
     )
     lines = F.filter(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(WHITE_SPACE)) != "")
     marked = """
-        CASE WHEN size(words) < 3 THEN CAST(array() AS array<bigint>) ELSE
+        CASE WHEN size(words) < 3 THEN CAST(array() AS array<struct<hash: bigint, place: int>>) ELSE
         sort_array(transform(sequence(0, size(words) - 3), i ->
-            shiftleft(xxhash64(words[i], words[i + 1], words[i + 2]), bits) | i)) END
+            named_struct('hash', xxhash64(words[i], words[i + 1], words[i + 2]), 'place', i))) END
     """
-    same = "shiftright(w, bits) = shiftright({}, bits)"
+    same = "w.hash = {}.hash"
     repeated = f"""
         sort_array(transform(
             filter(windows, (w, i) -> (i > 0 AND {same.format('windows[greatest(i - 1, 0)]')})
                 OR (i < size(windows) - 1 AND {same.format('windows[least(i + 1, size(windows) - 1)]')})),
-            w -> w & places))
+            w -> CAST(w.place AS bigint)))
     """
     covered = "aggregate(repeated, named_struct('n', 0L, 'next', 0L), (a, at) -> named_struct(" \
               "'n', a.n + at + 3 - greatest(at, a.next), 'next', at + 3), a -> a.n)"
-    bits = F.length(F.bin(F.size("words")))
     return (
         with_words
-        .select("*", bits.alias("bits"), (F.expr("shiftleft(1L, length(bin(size(words))))") - 1).alias("places"))
         .select(
-            "doc_id", "lang", "source", "bits", "places",
+            "doc_id", "lang", "source",
             F.size("words").cast("long").alias("n_words"),
             F.length(F.translate("text", WHITE_SPACE, "")).cast("long").alias("word_chars"),
             (F.length("text") - F.length(F.translate("text", SYMBOLS, ""))).cast("long").alias("n_symbols"),

@@ -209,3 +209,9 @@ def test_quality_rejects_junk_that_fills_nearly_half_a_group(corpus):
         texts[i] = " ".join([w + "##" * draw.randint(0, 2) for w in words[:100]] + words[:5] * draw.randint(8, 12))
     found = quality.judge_quality(corpus(texts)).orderBy("doc_id").collect()
     assert [r["outlier"] for r in found] == [True] * 90 + [False] * 110
+
+
+def test_repeated_words_of_a_very_long_text(corpus):
+    # the first and last three words differ, but the lower 44 bits of their hashes are equal
+    text = "a4236559 b c " + "x " * 530_000 + "a4779771 b c"
+    assert quality.text_counts(corpus([text])).first()["n_repeat_words"] == 530_000
