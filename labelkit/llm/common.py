@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -61,12 +62,57 @@ def map_rows(df: DataFrame, schema: str, make: Callable[[], Callable[..., tuple
     return df.mapInArrow(run, target)
 
 
+def digest_in_order(df: DataFrame, key: str, order: str, line: Column) -> DataFrame:
+    """``key`` and ``sha256``: the digest of each key's lines in ``order``, joined by line breaks.
+
+    A digest depends on all that came before, so each key is read in one task, but line by line.
+    """
+    rows = df.select(F.col(key).alias("key"), F.col(order).alias("place"), line.alias("line"))
+    rows = rows.repartition("key").sortWithinPartitions("key", "place").select("key", "line")
+    target = df.sparkSession.createDataFrame([], f"{key} {df.schema[key].dataType.simpleString()}, sha256 string").schema
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        current, digest = None, None
+        for batch in batches:
+            keys, done = batch[0].to_pylist(), []
+            for name, text in zip(keys, batch[1].to_pylist()):
+                if digest is None or name != current:
+                    if digest:
+                        done.append((current, digest.hexdigest()))
+                    current, digest = name, hashlib.sha256(text.encode())
+                else:
+                    digest.update(b"\n" + text.encode())
+            yield _batch(done, batch.schema.field(0).type)
+        if digest:
+            yield _batch([(current, digest.hexdigest())], batch.schema.field(0).type)
+
+    def _batch(rows: list[tuple], kind: pa.DataType) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], kind), pa.array([r[1] for r in rows], pa.string())], [key, "sha256"])
+
+    return rows.mapInArrow(run, target)
+
+
 def join_small(df: DataFrame, lookup: DataFrame, on: list[str], how: str = "inner", most_rows: int = 100_000) -> DataFrame:
     """Join with a stored lookup table of a few short columns: broadcast if it is counted to be
     small, else a shuffled join, whose hot keys adaptive execution splits."""
     return df.join(F.broadcast(lookup) if lookup.count() <= most_rows else lookup, on, how)
 
 
+def join_uneven(df: DataFrame, lookup: DataFrame, on: list[str]) -> DataFrame:
+    """Left join of a stored table with a stored lookup of one row per key, however unevenly the
+    keys are spread over ``df``.
+
+    Keys that hold over a thousandth of all rows, a thousand at most, are looked up once and
+    broadcast. Only the rows of the other keys are shuffled, so no task gets a large group.
+    """
+    at_least = df.count() // 1000
+    frequent = df.groupBy(*on).count().where(F.col("count") > at_least).select(*on)
+    known = stored(frequent.join(lookup, on, "left"), "frequent-keys")
+    apart = df.join(F.broadcast(known), on)
+    others = df.join(F.broadcast(known.select(*on)), on, "left_anti").join(lookup, on, "left")
+    return apart.unionByName(others)
+
+
 def word_count(text: Column) -> Column:
     """Number of runs of characters other than ASCII white space; 0 for null."""
     trimmed = F.btrim(text, F.lit(WHITE_SPACE))

@@ -1,4 +1,4 @@
-"""Corpus jobs over the tables ``documents``, ``labels`` and ``embeddings``.
+"""Corpus jobs over the tables ``documents``, ``document_edits``, ``labels``, ``embeddings`` and ``pages``.
 
 Each is a function ``(spark, tables_dir) -> DataFrame`` that applies one operator with production
 parameters to the whole table and reports one row per document (or match, or piece).
@@ -12,16 +12,19 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelkit.llm.common import word_count
+from labelkit.llm.common import stored, word_count
 from labelkit.llm.licenses import find_licenses
 from labelkit.llm.mixing import plan_mix
 from labelkit.llm.near_duplicates import near_duplicate_groups
 from labelkit.llm.neighbours import nearest_neighbours, scaled_vectors
 from labelkit.llm.packing import pack_documents, read_sequences, write_sequences
+from labelkit.llm.phrases import collocations
 from labelkit.llm.quality import judge_quality
 from labelkit.llm.secrets import KINDS, credential_formats, find_secrets
+from labelkit.llm.token_counts import count_tokens, recount_tokens
 from labelkit.llm.token_files import store_index, write_token_store
 from labelkit.llm.toxicity import ToxicityModel, learn_toxicity, score_toxicity
+from labelkit.llm.warc import assemble_captures, read_archives, write_archives
 from labelkit.sources.tables import read_table, scratch_path
 
 
@@ -98,6 +101,18 @@ def learned_toxicity(spark: SparkSession, tables_dir: str, docs: DataFrame) -> T
     return learn_toxicity(docs, labels)
 
 
+def edited_token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's token count before and after the edits that writers made to it, and how
+    many characters had to be encoded again."""
+    docs, file = read_table(spark, tables_dir, "documents"), tokenizer_file("byte_bpe_50k.json")
+    edits = read_table(spark, tables_dir, "document_edits").select(
+        "doc_id", F.col("edit_id").alias("step"), F.col("position").alias("start"), F.col("removed").alias("length"), F.col("inserted").alias("new"))
+    counts = stored(count_tokens(docs, file), "token-counts")
+    after = recount_tokens(docs, counts, edits, file)
+    return counts.select("doc_id", F.col("n_tokens").alias("n_before")).join(after.select("doc_id", "n_tokens", "n_encoded"), "doc_id", "left").select(
+        "doc_id", "n_before", F.coalesce("n_tokens", "n_before").alias("n_tokens"), F.coalesce("n_encoded", F.lit(0)).alias("n_encoded"))
+
+
 def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document, with the verdict at 0.5."""
     docs = read_table(spark, tables_dir, "documents")
@@ -120,3 +135,32 @@ def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size"))
     return plan_mix(docs, size=F.col("size")).select(
         F.col("row.doc_id").alias("doc_id"), "size", "source_size", "target", (F.col("size") * F.col("copies")).alias("taken"))
+
+
+def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and report each capture: its page, the size and
+    digest of the full payload, and for a revisit the page that holds that payload."""
+    path = scratch_path(spark, "archives")
+    write_archives(read_table(spark, tables_dir, "pages"), path)
+    revisit, payload = F.col("type") == "revisit", F.col("payload")
+    # a revisit stores no payload; its records state the size and digest of the one it repeats
+    records = read_archives(spark, path).select(
+        "record_id", "type", "concurrent_to",
+        F.when(revisit, F.regexp_extract("http_head", "(?i)content-length: *([0-9]+)", 1).cast("long"))
+        .otherwise(F.octet_length(payload)).cast("long").alias("payload_bytes"),
+        F.when(revisit, F.substring_index("declared_digest", ":", -1)).otherwise(F.sha2(payload, 256)).alias("payload_digest"),
+        F.when(F.col("type") == "metadata", payload.cast("string")).alias("fields"))
+    captures = assemble_captures(stored(records, "archive-records"))
+
+    def field(name: str) -> Column:
+        found = F.regexp_extract(F.col("metadata")[0]["fields"], f"(?m)^{name}: (-?[0-9]+)", 1)
+        return F.when(found != "", found).cast("long")
+
+    return captures.select(
+        field("page-id").alias("page_id"), "response.payload_bytes", "response.payload_digest",
+        F.col("response.type").alias("record_type"), field("original-page-id").alias("refers_to"))
+
+
+def phrase_collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each language's 2000 phrases of two or three words that hold together best."""
+    return collocations(read_table(spark, tables_dir, "documents"), longest=3, least=10, top=2000)

@@ -133,7 +133,8 @@ def recount_tokens(docs: DataFrame, counts: DataFrame, edits: DataFrame, tokeniz
 
         return recount
 
-    step = F.struct("step", F.col("start").cast("int").alias("start"), F.col("length").cast("int").alias("length"), "new")
+    places = (F.least(F.col(c).cast("long"), F.lit(2**31 - 1)).cast("int").alias(c) for c in ("start", "length"))
+    step = F.struct("step", *places, "new")
     by_doc = edits.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.array_sort(F.collect_list(step)).alias("steps"))
     texts = text_rows(docs)
     rows = texts.join(counts.select("doc_id", "chars", "tokens"), "doc_id").join(by_doc, "doc_id")
