@@ -1,45 +1,111 @@
 """Phrases whose words occur together more often than their parts would alone.
 
 Only the longest windows are counted: at every word, that word and the ones that follow it in its
-piece of text, padded at the piece's end. A rollup over the window's columns then sums these counts
-by ever shorter prefixes, which are the counts of all shorter phrases and of single words.
+piece of text, padded at the piece's end. Summing these counts by ever shorter prefixes of the
+window gives the counts of all shorter phrases and of single words, which are never counted apart.
 """
 
 from __future__ import annotations
 
+from array import array
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelkit.llm.common import join_small, join_uneven, stored
 
-UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+# A-Z become a-z, tabs blanks, and the marks that end a piece a byte that no UTF-8 text holds.
+MARKS, END = b".,;:!?\n\x0b\x0c\r", b"\xff"
+FOLD = bytes.maketrans(MARKS + b"\tABCDEFGHIJKLMNOPQRSTUVWXYZ", END * len(MARKS) + b" abcdefghijklmnopqrstuvwxyz")
 COUNT = "decimal(13,0)"  # a million times the square of such a count still fits Spark's widest decimal
 
 
-def word_windows(docs: DataFrame, longest: int) -> DataFrame:
-    """``lang`` (null: ``und``) and columns ``w1`` to ``w<longest>``: one row per word, with the words
-    that follow it in its piece, or empty text beyond the piece's end."""
-    pieces = docs.select(
-        F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
-        F.explode(F.split(F.translate(F.col("text").cast("string"), UPPER, LOWER), "[.,;:!?\\n-\\r]")).alias("piece"))
-    words = pieces.select("lang", F.filter(F.split("piece", "[ \\t]+"), lambda w: w != "").alias("words"))
-    shifted = [F.slice("words", k, F.size("words")).alias(f"w{k}") for k in range(1, longest + 1)]
-    rows = words.select("lang", F.inline(F.arrays_zip(*shifted)))
-    return rows.select("lang", *(F.coalesce(f"w{k}", F.lit("")).alias(f"w{k}") for k in range(1, longest + 1)))
+class _Numbers(dict):
+    """Numbers words in order of appearance; the end of a piece is 0."""
+
+    def __missing__(self, word: bytes) -> int:
+        self[word] = number = len(self)
+        return number
+
+
+def word_windows(docs: DataFrame, longest: int, chunk_words: int = 1_000_000) -> DataFrame:
+    """``lang`` (null: ``und``), columns ``w1`` to ``w<longest>`` and ``f``: how often each word stands
+    before these others, with empty text beyond the end of its piece.
+
+    Each task counts about ``chunk_words`` words at a time, so a window can come up several times.
+    """
+    columns = [f"w{k}" for k in range(1, longest + 1)]
+
+    def count(langs: list[tuple[str, int]], numbers: _Numbers, ids: array) -> Iterator[pa.RecordBatch]:
+        names = sorted({lang for lang, _ in langs})
+        ends = np.diff([end for _, end in langs], prepend=0)
+        table = {"lang": np.repeat(np.array([names.index(lang) for lang, _ in langs], np.int32), ends)}
+        lead = first = np.frombuffer(ids, np.int32)
+        for k, name in enumerate(columns):
+            table[name] = lead
+            lead = np.where(lead == 0, 0, np.append(first[k + 1 :], np.zeros(k + 1, np.int32)))
+        table = pa.table(table).filter(pa.array(first != 0)).group_by(["lang", *columns], use_threads=False).aggregate([([], "count_all")])
+        table = table.sort_by([(name, "ascending") for name in ("lang", *columns)])  # neighbours alike pack well
+        words = pa.array([b"", *list(numbers)[1:]], pa.binary()).cast(pa.string())
+        texts = [pa.array(names).take(table["lang"].combine_chunks()), *(words.take(table[c].combine_chunks()) for c in columns)]
+        yield from pa.table([*texts, table["count_all"]], names=["lang", *columns, "f"]).to_batches(max_chunksize=50_000)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        langs, numbers, ids = [], _Numbers({END: 0}), array("i")
+        for batch in batches:
+            for lang, text in zip(batch[0].to_pylist(), batch[1]):
+                text, start = text.as_buffer().to_pybytes().translate(FOLD), 0
+                while start < len(text):
+                    stop = text.find(END, start + 4_000_000) + 1 or len(text)  # very long texts in parts
+                    words = text[start:stop].replace(END, b" \xff ").split()
+                    ids.extend(map(numbers.__getitem__, words))
+                    ids.append(0)
+                    langs.append((lang, len(ids)))
+                    start = stop
+                    if len(ids) >= chunk_words:
+                        yield from count(langs, numbers, ids)
+                        langs, numbers, ids = [], _Numbers({END: 0}), array("i")
+        if ids:
+            yield from count(langs, numbers, ids)
+
+    texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
+                        F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    return texts.mapInArrow(run, ", ".join(f"{c} string" for c in ("lang", *columns)) + ", f long")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """``lang``, ``phrase`` (words joined by a blank), ``length`` and ``f`` of every phrase of up to
-    ``longest`` words that occurs ``least`` times, and each language's word count as the phrase of length 0."""
-    columns = [f"w{k}" for k in range(1, longest + 1)]
-    sums = word_windows(docs, longest).rollup("lang", *columns).agg(
-        F.count("*").alias("f"), F.grouping_id().alias("rolled"))
-    length = F.lit(longest) - F.length(F.replace(F.bin("rolled"), F.lit("0"), F.lit("")))
-    # a shorter phrase ends in a summed-up column; padding can only stand behind the last word
-    padded = F.array_contains(F.array(*(F.coalesce(c, F.lit(" ")) for c in columns)), "")
-    return sums.withColumn("length", length).where(
-        (F.col("length") == 0) | ((F.col("length") > 0) & (F.col("f") >= least) & ~padded)
-    ).select("lang", F.concat_ws(" ", *columns).alias("phrase"), "length", "f")
+    ``longest`` words that occurs ``least`` times, and each language's word count as the phrase of length 0.
+
+    Windows are dealt by their first two words, so all sums down to word pairs are complete where
+    they are made, and only frequent ones travel on. Pairs that begin over a thousandth of a sample's
+    windows are also dealt by their third word; the sample decides nothing else.
+    """
+    columns, pair = [f"w{k}" for k in range(1, longest + 1)], ["lang", "w1", "w2"]
+    windows = word_windows(docs, longest).withColumn("spread", F.lit(-1))
+    if longest > 2:
+        sample = stored(word_windows(docs.sample(0.01, seed=1), longest).groupBy(*pair).count(), "sampled-pairs")
+        at_least = (sample.agg(F.sum("count")).first()[0] or 0) // 1000
+        frequent = sample.where(F.col("count") > at_least).select(*pair, F.lit(True).alias("frequent"))
+        third = F.pmod(F.xxhash64("w3"), F.lit(1024)).cast("int")
+        windows = windows.join(F.broadcast(frequent), pair, "left").withColumn("spread", F.when(F.col("frequent"), third).otherwise(-1))
+    # the first two columns pass unchanged, which tells Spark that equal prefixes already lie together
+    prefixes = [F.struct(*((F.col(c) if k < n else F.lit(None).cast("string")).alias(c) for k, c in enumerate(columns[2:], 2)),
+                         F.lit(n).alias("length")) for n in range(longest, 1, -1)]
+    sums = windows.repartition(*pair, "spread").select(*pair, "spread", "f", F.inline(F.array(*prefixes)))
+    sums = sums.groupBy("lang", *columns, "length", "spread").agg(F.sum("f").alias("f"))
+
+    # padding can only stand behind the last word; a pair also counts for its first word and its language
+    whole = ((F.col("f") >= least) | (F.col("spread") >= 0)) & ~F.array_contains(F.array(*(F.coalesce(c, F.lit(" ")) for c in columns)), "")
+    phrase = F.struct(F.concat_ws(" ", *columns).alias("phrase"), "length")
+    shorter = [F.struct(text.alias("phrase"), F.lit(n).alias("length")) for n, text in ((1, F.col("w1")), (0, F.lit("")))]
+    phrases = sums.select("lang", "f", F.inline(F.concat(
+        F.when(whole, F.array(phrase)).otherwise(F.slice(F.array(phrase), 1, 0)),
+        F.when(F.col("length") == 2, F.array(*shorter)).otherwise(F.slice(F.array(*shorter), 1, 0)))))
+    return phrases.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("length") == 0))
 
 
 def _words(phrase: Column, first: Column | int, n: Column | int) -> Column:
