@@ -7,11 +7,13 @@ window gives the counts of all shorter phrases and of single words, which are ne
 
 from __future__ import annotations
 
+import zlib
 from array import array
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,27 +33,43 @@ class _Numbers(dict):
         return number
 
 
-def word_windows(docs: DataFrame, longest: int, chunk_words: int = 1_000_000) -> DataFrame:
-    """``lang`` (null: ``und``), columns ``w1`` to ``w<longest>`` and ``f``: how often each word stands
-    before these others, with empty text beyond the end of its piece.
+def word_windows(docs: DataFrame, longest: int, frequent: set[tuple[str, str]] = frozenset(), chunk_words: int = 2_000_000) -> DataFrame:
+    """Every word's windows of ``longest`` words, counted: ``lang`` (null: ``und``), the first word ``w1``,
+    and in ``rest`` one line per distinct window with its other words and its count, separated by
+    blanks. Beyond the end of its piece a window has empty words.
 
-    Each task counts about ``chunk_words`` words at a time, so a window can come up several times.
+    ``part`` is 0, but for the first words in ``frequent``, whose windows it deals by their second
+    word. Each task counts about ``chunk_words`` words at a time, so a window can come up several times.
     """
     columns = [f"w{k}" for k in range(1, longest + 1)]
+    keys = ["lang", "w1", "part"]
 
     def count(langs: list[tuple[str, int]], numbers: _Numbers, ids: array) -> Iterator[pa.RecordBatch]:
         names = sorted({lang for lang, _ in langs})
-        ends = np.diff([end for _, end in langs], prepend=0)
-        table = {"lang": np.repeat(np.array([names.index(lang) for lang, _ in langs], np.int32), ends)}
+        of_text = np.array([names.index(lang) for lang, _ in langs], np.int32)
+        table = {"lang": np.repeat(of_text, np.diff([end for _, end in langs], prepend=0))}
         lead = first = np.frombuffer(ids, np.int32)
         for k, name in enumerate(columns):
             table[name] = lead
             lead = np.where(lead == 0, 0, np.append(first[k + 1 :], np.zeros(k + 1, np.int32)))
         table = pa.table(table).filter(pa.array(first != 0)).group_by(["lang", *columns], use_threads=False).aggregate([([], "count_all")])
-        table = table.sort_by([(name, "ascending") for name in ("lang", *columns)])  # neighbours alike pack well
+
+        spread = np.zeros((len(names), len(numbers)), bool)
+        for lang, word in frequent:
+            if lang in names and word.encode() in numbers:
+                spread[names.index(lang), numbers[word.encode()]] = True
+        deal = np.array([0, *(zlib.crc32(word) % 1024 for word in list(numbers)[1:])], np.int32)
+        part = np.where(spread[table["lang"], table["w1"]], deal[table["w2"]], 0)
+        table = table.append_column("part", pa.array(part)).sort_by([(name, "ascending") for name in (*keys, *columns[1:])])
+
         words = pa.array([b"", *list(numbers)[1:]], pa.binary()).cast(pa.string())
-        texts = [pa.array(names).take(table["lang"].combine_chunks()), *(words.take(table[c].combine_chunks()) for c in columns)]
-        yield from pa.table([*texts, table["count_all"]], names=["lang", *columns, "f"]).to_batches(max_chunksize=50_000)
+        lines = pc.binary_join_element_wise(*(words.take(table[c].combine_chunks()) for c in columns[1:]),
+                                            table["count_all"].combine_chunks().cast(pa.string()), " ")
+        same = np.logical_and.reduce([np.diff(table[key]) == 0 for key in keys])
+        starts = np.flatnonzero(np.append(True, ~same))
+        rest = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(table)), pa.int32()), lines), "\n")
+        lang, word, part = (table[key].combine_chunks().take(pa.array(starts)) for key in keys)
+        yield from pa.table([pa.array(names).take(lang), words.take(word), part, rest], names=[*keys, "rest"]).to_batches(max_chunksize=10_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, numbers, ids = [], _Numbers({END: 0}), array("i")
@@ -68,43 +86,44 @@ def word_windows(docs: DataFrame, longest: int, chunk_words: int = 1_000_000) ->
                     if len(ids) >= chunk_words:
                         yield from count(langs, numbers, ids)
                         langs, numbers, ids = [], _Numbers({END: 0}), array("i")
-        if ids:
+        if len(numbers) > 1:
             yield from count(langs, numbers, ids)
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.mapInArrow(run, ", ".join(f"{c} string" for c in ("lang", *columns)) + ", f long")
+    return texts.mapInArrow(run, "lang string, w1 string, part int, rest string")
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
     """``lang``, ``phrase`` (words joined by a blank), ``length`` and ``f`` of every phrase of up to
     ``longest`` words that occurs ``least`` times, and each language's word count as the phrase of length 0.
 
-    Windows are dealt by their first two words, so all sums down to word pairs are complete where
-    they are made, and only frequent ones travel on. Pairs that begin over a thousandth of a sample's
-    windows are also dealt by their third word; the sample decides nothing else.
+    Windows are dealt by their first word, so the sums over all longer prefixes are complete where
+    they are made, and only frequent phrases travel on. First words of over a thousandth of a sample's
+    words, a thousand at most, are also dealt by the second word; the sample decides nothing else.
     """
-    columns, pair = [f"w{k}" for k in range(1, longest + 1)], ["lang", "w1", "w2"]
-    windows = word_windows(docs, longest).withColumn("spread", F.lit(-1))
-    if longest > 2:
-        sample = stored(word_windows(docs.sample(0.01, seed=1), longest).groupBy(*pair).count(), "sampled-pairs")
-        at_least = (sample.agg(F.sum("count")).first()[0] or 0) // 1000
-        frequent = sample.where(F.col("count") > at_least).select(*pair, F.lit(True).alias("frequent"))
-        third = F.pmod(F.xxhash64("w3"), F.lit(1024)).cast("int")
-        windows = windows.join(F.broadcast(frequent), pair, "left").withColumn("spread", F.when(F.col("frequent"), third).otherwise(-1))
-    # the first two columns pass unchanged, which tells Spark that equal prefixes already lie together
-    prefixes = [F.struct(*((F.col(c) if k < n else F.lit(None).cast("string")).alias(c) for k, c in enumerate(columns[2:], 2)),
-                         F.lit(n).alias("length")) for n in range(longest, 1, -1)]
-    sums = windows.repartition(*pair, "spread").select(*pair, "spread", "f", F.inline(F.array(*prefixes)))
-    sums = sums.groupBy("lang", *columns, "length", "spread").agg(F.sum("f").alias("f"))
-
-    # padding can only stand behind the last word; a pair also counts for its first word and its language
-    whole = ((F.col("f") >= least) | (F.col("spread") >= 0)) & ~F.array_contains(F.array(*(F.coalesce(c, F.lit(" ")) for c in columns)), "")
-    phrase = F.struct(F.concat_ws(" ", *columns).alias("phrase"), "length")
-    shorter = [F.struct(text.alias("phrase"), F.lit(n).alias("length")) for n, text in ((1, F.col("w1")), (0, F.lit("")))]
-    phrases = sums.select("lang", "f", F.inline(F.concat(
-        F.when(whole, F.array(phrase)).otherwise(F.slice(F.array(phrase), 1, 0)),
-        F.when(F.col("length") == 2, F.array(*shorter)).otherwise(F.slice(F.array(*shorter), 1, 0)))))
+    keys, others = ["lang", "w1", "part"], [f"w{k}" for k in range(2, longest + 1)]
+
+    def opened(windows: DataFrame) -> DataFrame:
+        fields = F.split("line", " ")
+        return windows.select(*keys, F.explode(F.split("rest", "\n")).alias("line")).select(
+            *keys, *(fields[k].alias(c) for k, c in enumerate(others)), fields[longest - 1].cast("long").alias("f"))
+
+    sample = stored(opened(word_windows(docs.sample(0.01, seed=1), longest)).groupBy("lang", "w1").agg(F.sum("f").alias("f")), "sampled-words")
+    at_least = (sample.agg(F.sum("f")).first()[0] or 0) // 1000
+    frequent = {(row["lang"], row["w1"]) for row in sample.where(F.col("f") > at_least).collect()}
+
+    windows = opened(word_windows(docs, longest, frequent).repartition(*keys))
+    # the columns that windows are dealt by pass unchanged, so Spark knows that equal prefixes lie together
+    prefixes = [F.struct(*((F.col(c) if k < n else F.lit(None).cast("string")).alias(c) for k, c in enumerate(others, 1)),
+                         F.lit(n).alias("length")) for n in range(longest, 0, -1)]
+    sums = windows.select(*keys, "f", F.inline(F.array(*prefixes))).groupBy(*keys, *others, "length").agg(F.sum("f").alias("f"))
+    # padding can only stand behind the last word
+    whole = ~F.array_contains(F.array(*(F.coalesce(c, F.lit(" ")) for c in others)), "")
+    sums = sums.where((F.col("length") == 1) | (F.col("f") >= least) & whole)
+    phrase = F.struct(F.concat_ws(" ", "w1", *others).alias("phrase"), "length")
+    total = F.struct(F.lit("").alias("phrase"), F.lit(0).alias("length"))
+    phrases = sums.select("lang", "f", F.inline(F.when(F.col("length") == 1, F.array(phrase, total)).otherwise(F.array(phrase))))
     return phrases.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("length") == 0))
 
 
