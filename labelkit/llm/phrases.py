@@ -34,15 +34,15 @@ class _Numbers(dict):
 
 
 def word_windows(docs: DataFrame, longest: int, frequent: set[tuple[str, str]] = frozenset(), chunk_words: int = 2_000_000) -> DataFrame:
-    """Every word's windows of ``longest`` words, counted: ``lang`` (null: ``und``), the first word ``w1``,
-    and in ``rest`` one line per distinct window with its other words and its count, separated by
-    blanks. Beyond the end of its piece a window has empty words.
+    """Counted windows of up to ``longest`` words that begin with one word: ``first`` names this word and
+    its language (null: ``und``), and ``rest`` has one line per window, with its count and then its
+    other words, each after a blank.
 
-    ``part`` is 0, but for the first words in ``frequent``, whose windows it deals by their second
-    word. Each task counts about ``chunk_words`` words at a time, so a window can come up several times.
+    Each task counts only the longest windows, about ``chunk_words`` words at a time, and sums them
+    by ever shorter prefixes; a window can so come up several times. Windows that begin with a word
+    in ``frequent`` are dealt to many values of ``first``, by their second word.
     """
     columns = [f"w{k}" for k in range(1, longest + 1)]
-    keys = ["lang", "w1", "part"]
 
     def count(langs: list[tuple[str, int]], numbers: _Numbers, ids: array) -> Iterator[pa.RecordBatch]:
         names = sorted({lang for lang, _ in langs})
@@ -52,24 +52,31 @@ def word_windows(docs: DataFrame, longest: int, frequent: set[tuple[str, str]] =
         for k, name in enumerate(columns):
             table[name] = lead
             lead = np.where(lead == 0, 0, np.append(first[k + 1 :], np.zeros(k + 1, np.int32)))
-        table = pa.table(table).filter(pa.array(first != 0)).group_by(["lang", *columns], use_threads=False).aggregate([([], "count_all")])
+        table = pa.table({**table, "f": np.ones(len(first), np.int64)}).filter(pa.array(first != 0))
 
         spread = np.zeros((len(names), len(numbers)), bool)
         for lang, word in frequent:
             if lang in names and word.encode() in numbers:
                 spread[names.index(lang), numbers[word.encode()]] = True
         deal = np.array([0, *(zlib.crc32(word) % 1024 for word in list(numbers)[1:])], np.int32)
-        part = np.where(spread[table["lang"], table["w1"]], deal[table["w2"]], 0)
-        table = table.append_column("part", pa.array(part)).sort_by([(name, "ascending") for name in (*keys, *columns[1:])])
-
         words = pa.array([b"", *list(numbers)[1:]], pa.binary()).cast(pa.string())
-        lines = pc.binary_join_element_wise(*(words.take(table[c].combine_chunks()) for c in columns[1:]),
-                                            table["count_all"].combine_chunks().cast(pa.string()), " ")
-        same = np.logical_and.reduce([np.diff(table[key]) == 0 for key in keys])
-        starts = np.flatnonzero(np.append(True, ~same))
-        rest = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(table)), pa.int32()), lines), "\n")
-        lang, word, part = (table[key].combine_chunks().take(pa.array(starts)) for key in keys)
-        yield from pa.table([pa.array(names).take(lang), words.take(word), part, rest], names=[*keys, "rest"]).to_batches(max_chunksize=10_000)
+        keys, lines = [], []
+        for length in range(longest, 0, -1):
+            prefix = columns[:length]
+            table = table.group_by(["lang", *prefix], use_threads=False).aggregate([("f", "sum")]).rename_columns(["lang", *prefix, "f"])
+            whole = table.filter(pa.array(table[prefix[-1]].to_numpy() != 0))  # padded ones only count for shorter ones
+            part = np.where(spread[whole["lang"], whole["w1"]], deal[whole["w2"]], 0) if length > 1 else np.zeros(len(whole), np.int32)
+            keys.append(pa.table({"lang": whole["lang"], "w1": whole["w1"], "part": part.astype(np.int32)}))
+            lines.append(pc.binary_join_element_wise(whole["f"].combine_chunks().cast(pa.string()),
+                                                     *(words.take(whole[c].combine_chunks()) for c in prefix[1:]), " "))
+        keys = pa.concat_tables(keys)
+        order = np.lexsort([keys[name].to_numpy() for name in ("part", "w1", "lang")])
+        keys, lines = keys.take(order), pa.concat_arrays(lines).take(pa.array(order))
+        starts = np.flatnonzero(np.append(True, np.logical_or.reduce([np.diff(key) != 0 for key in keys.columns])))
+        rest = pc.binary_join(pa.ListArray.from_arrays(pa.array(np.append(starts, len(lines)), pa.int32()), lines), "\n")
+        lang, word, part = (key.combine_chunks().take(pa.array(starts)) for key in keys.columns)
+        first = pc.binary_join_element_wise(words.take(word), part.cast(pa.string()), pa.array(names).take(lang), " ")
+        yield from pa.table([first, rest], names=["first", "rest"]).to_batches(max_chunksize=10_000)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         langs, numbers, ids = [], _Numbers({END: 0}), array("i")
@@ -91,7 +98,14 @@ def word_windows(docs: DataFrame, longest: int, frequent: set[tuple[str, str]] =
 
     texts = docs.select(F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"),
                         F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    return texts.mapInArrow(run, "lang string, w1 string, part int, rest string")
+    return texts.mapInArrow(run, "first string, rest string")
+
+
+def _opened(windows: DataFrame) -> DataFrame:
+    """One row per line of ``rest``: ``words`` (each after a blank) and the count ``f``."""
+    lines = windows.select("first", F.explode(F.split("rest", "\n")).alias("line"))
+    number = F.substring_index("line", " ", 1)
+    return lines.select("first", F.substr("line", F.length(number) + 1).alias("words"), number.cast("long").alias("f"))
 
 
 def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFrame:
@@ -102,29 +116,21 @@ def phrase_counts(docs: DataFrame, longest: int = 3, least: int = 10) -> DataFra
     they are made, and only frequent phrases travel on. First words of over a thousandth of a sample's
     words, a thousand at most, are also dealt by the second word; the sample decides nothing else.
     """
-    keys, others = ["lang", "w1", "part"], [f"w{k}" for k in range(2, longest + 1)]
-
-    def opened(windows: DataFrame) -> DataFrame:
-        fields = F.split("line", " ")
-        return windows.select(*keys, F.explode(F.split("rest", "\n")).alias("line")).select(
-            *keys, *(fields[k].alias(c) for k, c in enumerate(others)), fields[longest - 1].cast("long").alias("f"))
-
-    sample = stored(opened(word_windows(docs.sample(0.01, seed=1), longest)).groupBy("lang", "w1").agg(F.sum("f").alias("f")), "sampled-words")
+    name = F.split("first", " ", 3)
+    key = [name[2].alias("lang"), name[0].alias("w1")]
+    sample = _opened(word_windows(docs.sample(0.01, seed=1), 1)).groupBy(*key).agg(F.sum("f").alias("f"))
+    sample = stored(sample, "sampled-words")
     at_least = (sample.agg(F.sum("f")).first()[0] or 0) // 1000
     frequent = {(row["lang"], row["w1"]) for row in sample.where(F.col("f") > at_least).collect()}
 
-    windows = opened(word_windows(docs, longest, frequent).repartition(*keys))
-    # the columns that windows are dealt by pass unchanged, so Spark knows that equal prefixes lie together
-    prefixes = [F.struct(*((F.col(c) if k < n else F.lit(None).cast("string")).alias(c) for k, c in enumerate(others, 1)),
-                         F.lit(n).alias("length")) for n in range(longest, 0, -1)]
-    sums = windows.select(*keys, "f", F.inline(F.array(*prefixes))).groupBy(*keys, *others, "length").agg(F.sum("f").alias("f"))
-    # padding can only stand behind the last word
-    whole = ~F.array_contains(F.array(*(F.coalesce(c, F.lit(" ")) for c in others)), "")
-    sums = sums.where((F.col("length") == 1) | (F.col("f") >= least) & whole)
-    phrase = F.struct(F.concat_ws(" ", "w1", *others).alias("phrase"), "length")
-    total = F.struct(F.lit("").alias("phrase"), F.lit(0).alias("length"))
-    phrases = sums.select("lang", "f", F.inline(F.when(F.col("length") == 1, F.array(phrase, total)).otherwise(F.array(phrase))))
-    return phrases.groupBy("lang", "phrase", "length").agg(F.sum("f").alias("f")).where((F.col("f") >= least) | (F.col("length") == 0))
+    windows = _opened(word_windows(docs, longest, frequent).repartition("first"))
+    sums = windows.groupBy("first", "words").agg(F.sum("f").alias("f")).where((F.col("words") == "") | (F.col("f") >= least))
+    phrases = sums.select(key[0], F.concat(name[0], "words").alias("phrase"), "f")
+    counts = phrases.rollup("lang", "phrase").agg(F.sum("f").alias("f"), F.sum(F.when(~F.contains("phrase", F.lit(" ")), F.col("f"))).alias("n"))
+    length = F.coalesce(F.size(F.split("phrase", " ")), F.lit(0))
+    return counts.where(F.col("lang").isNotNull()).select(
+        "lang", F.coalesce("phrase", F.lit("")).alias("phrase"), F.when(F.col("phrase").isNull(), 0).otherwise(length).alias("length"),
+        F.when(F.col("phrase").isNull(), F.col("n")).otherwise(F.col("f")).alias("f")).where((F.col("f") >= least) | (F.col("length") == 0))
 
 
 def _words(phrase: Column, first: Column | int, n: Column | int) -> Column:
