@@ -11,7 +11,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier, NaiveBayes
+from pyspark.ml.classification import LogisticRegression, MultilayerPerceptronClassifier
 from pyspark.ml.feature import CountVectorizerModel, Normalizer, OneHotEncoder, StringIndexer
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.stat import Summarizer
@@ -21,15 +21,16 @@ from pyspark.sql import functions as F
 from labelkit.functions.core import FEATURES, uniform
 from labelkit.operators import encode, metrics, sampling
 from labelkit.operators.models import fit_in_rounds, scored
-from labelkit.plans.sampling import IDS, entity_split, prepared_training_set
+from labelkit.plans.sampling import IDS, entity_split, oversampled_rows, stratified_rows
 from labelkit.plans.tables import (
-    FAMILY, KEY, SEED, coerced_rows, labelled_numeric_table, languoids, per_language_split_dataset, segments, strict_numeric_export,
+    FAMILY, KEY, SEED, coerced_rows, labelled_numeric_table, languoids, per_language_split_dataset, segments,
 )
 from labelkit.sources.tables import cut_lineage, scratch_path
 
 LR_ROUNDS = (10, 25, 50, 100)
 MLP_ROUND_ITERATIONS = 10
 MLP_ROUNDS = 10
+SMOTE_TARGET = 50
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -98,19 +99,24 @@ def feature_classifier(spark: SparkSession, tables_dir: str, seed: int = SEED, h
 def _segment_rows(d: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Weighted rows to fit on and to choose the round with.
 
-    A hashed tenth of the training rows is set aside before SMOTE, so that no synthetic row is
-    made from a row that later judges the model.
+    Classes are raised by SMOTE according to all their training rows. Only larger classes lend a hashed
+    tenth of their rows to validation, so no synthetic row is made from a row that later judges the
+    model. Without such a class, the original rows also choose the round.
     """
-    train = d.where(F.col("split") == "train").select(*IDS, "label_id", "features")
-    train = cut_lineage(train.withColumn("_valid", uniform(seed, "validation", *IDS) < 0.1))
-    balanced = sampling.smote(train.where(~F.col("_valid")), "features", "label_id", IDS, seed=seed)
-    balanced = cut_lineage(balanced.withColumn("_x", array_to_vector("features")))
+    train = cut_lineage(d.where(F.col("split") == "train").select(*IDS, "label_id", "features"))
+    large = train.groupBy("label_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SMOTE_TARGET).select("label_id")
+    judged = train.join(large, "label_id", "left_semi").withColumn("_valid", uniform(seed, "validation", *IDS) < 0.1)
+    small = sampling.smote(train.join(large, "label_id", "left_anti"), "features", "label_id", IDS, target=SMOTE_TARGET, seed=seed)
+    balanced = cut_lineage(small.drop("synthetic").unionByName(judged.where(~F.col("_valid")).drop("_valid")))
     counts = balanced.groupBy("label_id").agg(F.count(F.lit(1)).alias("n"))
-    labels = train.select("label_id").distinct().join(counts, "label_id", "left").fillna(0, ["n"])
-    weights = cut_lineage(sampling.class_weights_inv_sqrt(labels, "label_id", "n").select("label_id", "weight"))
-    valid = train.where(F.col("_valid")).withColumn("_x", array_to_vector("features"))
-    fit, valid = (rows.join(weights, "label_id").withColumn("_label", F.col("label_id").cast("double")) for rows in (balanced, valid))
-    return cut_lineage(fit), cut_lineage(valid)
+    weights = cut_lineage(sampling.class_weights_inv_sqrt(counts, "label_id", "n").select("label_id", "weight"))
+
+    def weighted(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("_x", array_to_vector("features")).withColumn("_label", F.col("label_id").cast("double"))
+        return cut_lineage(rows.join(weights, "label_id"))
+
+    valid = weighted(judged.where(F.col("_valid")).drop("_valid"))
+    return weighted(balanced), weighted(train) if valid.isEmpty() else valid
 
 
 def family_from_segment_features(spark: SparkSession, tables_dir: str, seed: int = SEED,
@@ -175,8 +181,8 @@ def _bag_vectors(rows: DataFrame, vocab: list[str]) -> DataFrame:
 def family_from_inventory_bags(spark: SparkSession, tables_dir: str, seed: int = SEED,
                                out_dir: str | None = None) -> DataFrame:
     """A language's family from its bag of sounds: entities split 80/20, vocabulary from the
-    training languages (unknown tokens as ``<UNK>``), and a class-weighted multinomial naive
-    Bayes over the mean of the bag's one-hot token vectors."""
+    training languages (unknown tokens as ``<UNK>``), and a class-weighted multinomial logistic
+    regression over the mean of the bag's one-hot token vectors."""
     out = _out(spark, out_dir, "inventory-bags-model")
     split = entity_split(spark, tables_dir, seed)
     t = labelled_numeric_table(spark, tables_dir).where(F.col("phoneme").isNotNull()).select(KEY, "inventory_id", "phoneme")
@@ -198,13 +204,15 @@ def family_from_inventory_bags(spark: SparkSession, tables_dir: str, seed: int =
     counts = train.groupBy("_label").agg(F.count(F.lit(1)).alias("n"))
     w = sampling.class_weights_inv_sqrt(counts, "_label", "n").select("_label", "weight")
     train = cut_lineage(train.join(w, "_label", "inner"))
-    nb = NaiveBayes(featuresCol="_x", labelCol="_label", weightCol="weight", modelType="multinomial", smoothing=1.0)
-    model = PipelineModel(stages=[indexer, nb.fit(train)])
+    regression = LogisticRegression(featuresCol="_x", labelCol="_label", weightCol="weight", family="multinomial",
+                                    maxIter=50, regParam=1e-3)
+    model = PipelineModel(stages=[indexer, regression.fit(train)])
     model.write().overwrite().save(os.path.join(out, "model"))
-    test = vectors.where(F.col("split") == "test")
-    pred = scored(model, test)
+    # the true family may be one that no training language has, so the model doesn't see it
+    test = vectors.where(F.col("split") == "test").withColumnRenamed(FAMILY, "_true")
     label_names = F.array(*[F.lit(s) for s in indexer.labels])
-    pred = pred.select(KEY, FAMILY, F.get(label_names, F.col("prediction")).alias("prediction"))
+    pred = cut_lineage(scored(model, test).select(
+        KEY, F.col("_true").alias(FAMILY), F.get(label_names, F.col("prediction")).alias("prediction")))
     ids = pred.select(F.col(FAMILY).alias("_t"), F.col("prediction").alias("_p"))
     lookup = {s: i for i, s in enumerate(indexer.labels)}
     mapping = F.create_map(*[x for s, i in lookup.items() for x in (F.lit(s), F.lit(i))])
@@ -253,12 +261,10 @@ def strict_table_classifier(spark: SparkSession, tables_dir: str, seed: int = SE
     after ``patience`` rounds without a lower validation loss.
     """
     out = _out(spark, out_dir, "strict-table-model")
-    prepared = cut_lineage(prepared_training_set(spark, tables_dir, seed))
+    prepared = cut_lineage(oversampled_rows(stratified_rows(spark, tables_dir, seed), seed))
     share = min(1.0, most_fit_rows / max(1, prepared.where(F.col("split") == "train").count()))
     prepared = prepared.where((F.col("split") == "test") | (uniform(seed, "fit", *IDS, "copy") < share))
-    feats = strict_numeric_export(spark, tables_dir).select(*IDS, F.array(*FEATURES).alias("features"))
-    rows = prepared.join(feats, IDS, "inner").withColumn("_x", array_to_vector("features")) \
-        .withColumn("_label", F.col("label_id").cast("double"))
+    rows = prepared.withColumn("_x", array_to_vector("features")).withColumn("_label", F.col("label_id").cast("double"))
     train = rows.where(F.col("split") == "train").withColumn("_valid", uniform(seed, "validation", *IDS) < 0.1)
     train = cut_lineage(train)
     classes = prepared.agg(F.max("label_id")).first()[0] + 1

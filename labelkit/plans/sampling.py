@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from labelkit.functions.core import uniform
+from labelkit.functions.core import FEATURES, uniform
 from labelkit.operators import encode, profile, sampling
 from labelkit.plans.tables import FAMILY, KEY, SEED, labelled_numeric_table, per_language_split_dataset, strict_numeric_export
+from labelkit.sources.tables import cut_lineage
 
 IDS = ["row_id", "line_no"]
 
@@ -72,16 +73,26 @@ def random_oversample(spark: SparkSession, tables_dir: str, seed: int = SEED) ->
     return sampling.oversample_random(t, "label_id", IDS, seed).select(*IDS, "copy", "label_id")
 
 
+def stratified_rows(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Strict export rows with label id, feature vector and side of an exact stratified 80/20 split.
+    Fails when a class has one row or a side is too small."""
+    rows = strict_numeric_export(spark, tables_dir).select(*IDS, F.array(*FEATURES).alias("features"), FAMILY)
+    rows = cut_lineage(encode.encode_labels(rows, FAMILY, "label_id").withColumn("_u", uniform(seed, "stratified_split", *IDS)))
+    return sampling.split_stratified(rows, "label_id", "_u", IDS, 0.2, seed).select(*IDS, "features", FAMILY, "label_id", "split")
+
+
+def oversampled_rows(split: DataFrame, seed: int = SEED) -> DataFrame:
+    """Both sides of a split, the training side raised to its largest class by numbered copies."""
+    train = split.where(F.col("split") == "train").drop("split")
+    test = split.where(F.col("split") == "test").withColumn("copy", F.lit(0))
+    return sampling.oversample_random(train, "label_id", IDS, seed).withColumn("split", F.lit("train")).unionByName(test)
+
+
 def prepared_training_set(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
     """Strict export rows: label ids, an exact stratified 80/20 split, and the training side
     oversampled to the largest class. Fails when a class has one row or a side is too small."""
-    rows = strict_numeric_export(spark, tables_dir).select(*IDS, FAMILY)
-    rows = encode.encode_labels(rows, FAMILY, "label_id").withColumn("_u", uniform(seed, "stratified_split", *IDS))
-    split = sampling.split_stratified(rows, "label_id", "_u", IDS, 0.2, seed).select(*IDS, "label_id", "split")
-    train = split.where(F.col("split") == "train").drop("split")
-    test = split.where(F.col("split") == "test").withColumn("copy", F.lit(0))
-    over = sampling.oversample_random(train, "label_id", IDS, seed).withColumn("split", F.lit("train"))
-    return over.unionByName(test).select(*IDS, "copy", "label_id", "split")
+    split = stratified_rows(spark, tables_dir, seed).select(*IDS, "label_id", "split")
+    return oversampled_rows(split, seed).select(*IDS, "copy", "label_id", "split")
 
 
 def _training_entities(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:

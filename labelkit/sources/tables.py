@@ -5,18 +5,30 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 # The input tables this library understands, one Parquet file or folder each.
-TABLES = ("segments", "languoids", "word_lines", "scored_rows", "training_log", "prompts")
+TABLES = ("segments", "languoids", "word_lines", "scored_rows", "training_log", "prompts", "signal_segments", "signal_languoids")
 
 
-def table_path(tables_dir: str, name: str) -> str:
+@dataclass(frozen=True)
+class RenamedTables:
+    """A folder of tables in which some stand in for others: ``names`` maps the name that a job asks
+    for to the one that it gets. Jobs take it in place of the folder's path."""
+
+    folder: str
+    names: dict[str, str]
+
+
+def table_path(tables_dir: str | RenamedTables, name: str) -> str:
+    if isinstance(tables_dir, RenamedTables):
+        return table_path(tables_dir.folder, tables_dir.names.get(name, name))
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, tables_dir: str | RenamedTables, name: str) -> DataFrame:
     """Read one input table. Column pruning and filter pushdown reach the Parquet scan."""
     return spark.read.parquet(table_path(tables_dir, name))
 
