@@ -30,7 +30,7 @@ from labelkit.sources.tables import cut_lineage, scratch_path
 LR_ROUNDS = (10, 25, 50, 100)
 MLP_ROUND_ITERATIONS = 10
 MLP_ROUNDS = 10
-SMOTE_TARGET = 50
+SMOTE_LEAST, SMOTE_TARGET = 5, 50
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:
@@ -99,24 +99,24 @@ def feature_classifier(spark: SparkSession, tables_dir: str, seed: int = SEED, h
 def _segment_rows(d: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
     """Weighted rows to fit on and to choose the round with.
 
-    Classes are raised by SMOTE according to all their training rows. Only larger classes lend a hashed
-    tenth of their rows to validation, so no synthetic row is made from a row that later judges the
-    model. Without such a class, the original rows also choose the round.
+    A hashed tenth of the training rows is set aside before SMOTE, so that no synthetic row is made
+    from a row that later judges the model; each class keeps a row to fit on. The size of the whole
+    training class decides whether SMOTE raises it.
     """
-    train = cut_lineage(d.where(F.col("split") == "train").select(*IDS, "label_id", "features"))
-    large = train.groupBy("label_id").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= SMOTE_TARGET).select("label_id")
-    judged = train.join(large, "label_id", "left_semi").withColumn("_valid", uniform(seed, "validation", *IDS) < 0.1)
-    small = sampling.smote(train.join(large, "label_id", "left_anti"), "features", "label_id", IDS, target=SMOTE_TARGET, seed=seed)
-    balanced = cut_lineage(small.drop("synthetic").unionByName(judged.where(~F.col("_valid")).drop("_valid")))
+    train = d.where(F.col("split") == "train").select(*IDS, "label_id", "features").withColumn("_u", uniform(seed, "validation", *IDS))
+    train = cut_lineage(train)
+    classes = train.groupBy("label_id").agg(F.count(F.lit(1)).alias("_n"), F.max("_u").alias("_last"))
+    valid, rare = (F.col("_u") < 0.1) & (F.col("_u") < F.col("_last")), F.col("_n").between(SMOTE_LEAST, SMOTE_TARGET - 1)
+    train = cut_lineage(train.join(classes, "label_id").select(*IDS, "label_id", "features", valid.alias("_valid"), rare.alias("_rare")))
+    rare, others = (train.where(~F.col("_valid") & which).drop("_valid", "_rare") for which in (F.col("_rare"), ~F.col("_rare")))
+    raised = sampling.smote(rare, "features", "label_id", IDS, target=SMOTE_TARGET, min_rows=2, seed=seed)
+    others = others.withColumn("synthetic", F.lit(False))
+    balanced = cut_lineage(raised.unionByName(others).withColumn("_x", array_to_vector("features")))
     counts = balanced.groupBy("label_id").agg(F.count(F.lit(1)).alias("n"))
     weights = cut_lineage(sampling.class_weights_inv_sqrt(counts, "label_id", "n").select("label_id", "weight"))
-
-    def weighted(rows: DataFrame) -> DataFrame:
-        rows = rows.withColumn("_x", array_to_vector("features")).withColumn("_label", F.col("label_id").cast("double"))
-        return cut_lineage(rows.join(weights, "label_id"))
-
-    valid = weighted(judged.where(F.col("_valid")).drop("_valid"))
-    return weighted(balanced), weighted(train) if valid.isEmpty() else valid
+    valid = train.where(F.col("_valid")).select(*IDS, "label_id", array_to_vector("features").alias("_x"))
+    fit, valid = (rows.join(weights, "label_id").withColumn("_label", F.col("label_id").cast("double")) for rows in (balanced, valid))
+    return cut_lineage(fit), cut_lineage(valid)
 
 
 def family_from_segment_features(spark: SparkSession, tables_dir: str, seed: int = SEED,

@@ -23,6 +23,7 @@ from labelkit.sources.tables import read_table
 KEY = "glottocode"
 FAMILY = "family_glottocode"
 SEED = 42
+SPLIT_COLUMNS = ["row_id", "line_no", "language_name", "phoneme", "features", "label_id", "split"]
 
 
 def segments(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -91,10 +92,15 @@ def coerced_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return encode_labels(joined, "family_name", "label_id")
 
 
-def per_language_split_dataset(spark: SparkSession, tables_dir: str, seed: int = SEED,
-                               test_fraction: float = 0.2) -> DataFrame:
-    """Joined rows with a ``split`` column: exactly floor(0.2 n) test rows per language name."""
+def split_rows(spark: SparkSession, tables_dir: str, seed: int = SEED, test_fraction: float = 0.2) -> DataFrame:
+    """The rows of :func:`per_language_split_dataset` with their ``family_name``."""
     rows = coerced_rows(spark, tables_dir).withColumn(
         "_u", uniform(seed, "language_split", "row_id", "line_no"))
     split = split_within_group(rows, "language_name", "_u", ["row_id", "line_no"], test_fraction)
-    return split.select("row_id", "line_no", "language_name", "phoneme", "features", "label_id", "split")
+    return split.select(*SPLIT_COLUMNS, "family_name")
+
+
+def per_language_split_dataset(spark: SparkSession, tables_dir: str, seed: int = SEED,
+                               test_fraction: float = 0.2) -> DataFrame:
+    """Joined rows with a ``split`` column: exactly floor(0.2 n) test rows per language name."""
+    return split_rows(spark, tables_dir, seed, test_fraction).select(SPLIT_COLUMNS)

@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelkit.functions.core import FEATURES
-from labelkit.plans import classifiers, evaluation, generation, profiling, sampling, streams, words
+from labelkit.plans import classifiers, evaluation, generation, profiling, sampling, signal, streams, words
 from labelkit.plans.tables import per_language_split_dataset
 from tests.oracle import multiset
 
@@ -63,6 +63,30 @@ def test_classifiers_learn_learnable_families(spark, learnable_dir, job):
     assert accuracy(pred) > max(majority, 0.9)
 
 
+def test_classifiers_beat_the_majority_where_sounds_tell_the_family(spark, data_root):
+    found = signal.segments_family_signal(spark, f"{data_root}/sf0.01").collect()
+    assert len(found) == 4
+    for row in found:
+        assert row["accuracy"] == row["correct"] / row["test_rows"] > row["majority_share"] and row["mcc"] > 0.5, row
+
+
+def test_always_giving_one_family_is_no_better_than_the_majority(spark):
+    train = spark.createDataFrame([("a",)] * 3 + [("b",)] * 3 + [("c",)], "label string")
+    pred = spark.createDataFrame([("a", "b"), ("b", "b"), ("b", "b"), ("d", "b")], "label string, prediction string")
+    row = signal.judged(pred, train, "one family").first()
+    assert row["accuracy"] == row["majority_share"] == 0.5 and row["mcc"] == 0
+
+
+def test_synthetic_rows_follow_the_whole_training_class(spark):
+    sizes = {0: 1, 1: 4, 2: 5, 3: 49, 4: 50, 5: 52, 6: 400}
+    rows = [(1000 * c + i, 0, c, [float(i % 7), float(c)], "train") for c, n in sizes.items() for i in range(n)]
+    split = spark.createDataFrame(rows, "row_id long, line_no long, label_id int, features array<double>, split string")
+    fit, valid = (df.groupBy("label_id").count().collect() for df in classifiers._segment_rows(split, seed=1))
+    fit, valid = ({r["label_id"]: r["count"] for r in rows} for rows in (fit, valid))
+    assert fit.pop(2) == fit.pop(3) == 50 and valid[6] > 10 and valid[3] > 0
+    assert {c: n + valid.get(c, 0) for c, n in fit.items()} == {0: 1, 1: 4, 4: 50, 5: 52, 6: 400}
+
+
 def test_segment_feature_predictions_are_seen_labels_and_repeatable(spark, small_dir, segment_predictions):
     seen = {r["label_id"] for r in per_language_split_dataset(spark, small_dir).where("split = 'train'").collect()}
     assert {r["prediction"] for r in segment_predictions} <= seen
