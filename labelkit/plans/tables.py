@@ -51,11 +51,15 @@ def labelled_rows(seg: DataFrame, lang: DataFrame) -> DataFrame:
     return lookup_label(seg, lab, KEY, FAMILY, "line_no", how="inner")
 
 
+def numeric_rows(labelled: DataFrame) -> DataFrame:
+    """Labelled segments rows with leading-sign features, gaps filled with 0.0."""
+    rows = fill_missing(binarize_features(labelled, FEATURES, "leading_sign"), FEATURES, 0.0)
+    return rows.select("row_id", "inventory_id", KEY, "language_name", "phoneme", *FEATURES, FAMILY)
+
+
 def labelled_numeric_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every kept segments row with leading-sign features (gaps filled with 0.0) and its family."""
-    rows = labelled_rows(segments(spark, tables_dir), languoids(spark, tables_dir))
-    rows = fill_missing(binarize_features(rows, FEATURES, "leading_sign"), FEATURES, 0.0)
-    return rows.select("row_id", "inventory_id", KEY, "language_name", "phoneme", *FEATURES, FAMILY)
+    return numeric_rows(labelled_rows(segments(spark, tables_dir), languoids(spark, tables_dir)))
 
 
 def strict_numeric_export(spark: SparkSession, tables_dir: str) -> DataFrame:
