@@ -116,7 +116,8 @@ class NextCharModel:
         chars = F.regexp_extract_all(F.lower(F.col(prefix)), F.lit("(?s)(.)"), 1)
         known = F.filter(F.transform(chars, lambda c: F.element_at(lookup, c)), lambda i: i.isNotNull())
         limit = F.greatest(F.col(max_length) - 1, F.lit(0))
-        state = prompts.select(
+        # a sequence down from 1 would not be empty
+        state = prompts.where(F.col(n_words) >= 1).select(
             prompt_id, max_length, temperature,
             F.explode(F.sequence(F.lit(1), F.col(n_words))).alias("sample"),
             F.slice(known, 1, limit).alias("word"))

@@ -9,7 +9,7 @@ from labelkit.functions.core import uniform
 from labelkit.operators import text
 from labelkit.operators.charmodel import NextCharModel
 from labelkit.plans.words import word_lines
-from labelkit.sources.tables import read_table, scratch_path
+from labelkit.sources.tables import cut_lineage, read_table, scratch_path
 
 SEED = 42
 WINDOW_KEYS = ("file_name", "line_no", "position")
@@ -39,6 +39,25 @@ def prompted_word_generation(spark: SparkSession, tables_dir: str, k: int = 4, s
     return model.generate(prompts, seed)
 
 
+def generation_temperature_report(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """How original the generated words are at each temperature: how many there are, how many distinct
+    ones, how many the word files already hold, and their mean length.
+
+    Equal words are counted before they meet the distinct words of the corpus.
+    """
+    prompts = read_table(spark, tables_dir, "prompts").select("prompt_id", "temperature")
+    made = cut_lineage(prompted_word_generation(spark, tables_dir, seed=seed)).join(prompts, "prompt_id")
+    made = made.groupBy("temperature", "word").agg(F.count(F.lit(1)).alias("n"))
+    corpus = text.extract_words(word_lines(spark, tables_dir)).where(F.col("word") != "").select("word").distinct()
+    made = made.join(corpus.withColumn("known", F.lit(True)), "word", "left")
+    report = made.groupBy("temperature").agg(
+        F.sum("n").alias("words"), F.count(F.lit(1)).alias("distinct_words"), F.sum(F.when(F.col("known"), F.col("n"))).alias("known_words"),
+        (F.sum(F.col("n") * F.length("word")) / F.sum("n")).alias("mean_length"))
+    asked = prompts.groupBy("temperature").agg(F.count(F.lit(1)).alias("prompts"))
+    return asked.join(report, "temperature", "left").fillna(0, ["words", "distinct_words", "known_words"]).select(
+        "temperature", "prompts", "words", "distinct_words", "known_words", "mean_length")
+
+
 def word_generation(spark: SparkSession, tables_dir: str, start: str = "t", samples: int = 5,
                     max_length: int = 10, temperature: float = 0.8, seed: int = SEED,
                     model_path: str | None = None) -> DataFrame:
