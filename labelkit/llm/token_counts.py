@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from labelkit.llm.common import map_rows, text_rows
-from labelkit.llm.encoding import text_encoder
+from labelkit.llm.encoding import CHUNK, text_encoder
 
 TREE = "chars array<int>, tokens array<int>"
 
@@ -33,17 +33,22 @@ class TokenTree:
 
     @classmethod
     def of(cls, text: str, encoder, segment: int = 512) -> TokenTree:
-        cuts = [0]
-        for m in re.finditer(r"(?<=\S)(?=[ \n\t])", text):
-            if m.start() - cuts[-1] >= segment:
-                cuts.append(m.start())
-        parts = [text[a:b] for a, b in zip(cuts, [*cuts[1:], len(text)])]
-        if len(parts) > 1:
-            encoder.encode(text)  # meets all words at once, which is faster than segment by segment
+        words = CHUNK.findall(text)
+        ids = encoder.chunk_ids(words)
+        if ids is None:  # with unusual white space only some cuts are safe
+            words = re.split(r"(?<=\S)(?=[ \n\t])", text)
+        ends = np.cumsum([len(word) for word in words] or [0])
+        starts = [0]  # of the segments, as numbers of words
+        while (following := int(np.searchsorted(ends, segment + (ends[starts[-1] - 1] if starts[-1] else 0))) + 1) < len(words):
+            starts.append(following)
+        parts = np.diff(ends[[*(i - 1 for i in starts[1:]), -1]], prepend=0)
+        if ids is None:
+            counts = [len(encoder.encode("".join(words[a:b]))) // 4 for a, b in zip(starts, [*starts[1:], None])]
+        else:
+            counts = np.add.reduceat([len(i) // 4 for i in ids] or [0], starts)
         leaves = 1 << (len(parts) - 1).bit_length()
         chars, tokens = np.zeros(2 * leaves, np.int32), np.zeros(2 * leaves, np.int32)
-        chars[leaves : leaves + len(parts)] = [len(p) for p in parts]
-        tokens[leaves : leaves + len(parts)] = [len(encoder.encode(p)) // 4 for p in parts]
+        chars[leaves : leaves + len(parts)], tokens[leaves : leaves + len(parts)] = parts, counts
         for i in range(leaves - 1, 0, -1):
             chars[i], tokens[i] = chars[2 * i] + chars[2 * i + 1], tokens[2 * i] + tokens[2 * i + 1]
         return cls(chars, tokens)

@@ -15,7 +15,6 @@ from labelkit.llm.encoding import TextEncoder
 
 def plain_ids(file: str, texts: list) -> list[list[int]]:
     tokenizer = Tokenizer.from_file(file)
-    tokenizer.encode_special_tokens = True
     return [tokenizer.encode(t or "", add_special_tokens=False).ids for t in texts]
 
 
@@ -26,6 +25,16 @@ def test_encoder_matches_whole_texts(tokenizer, odd_texts, name):
     assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == plain_ids(tokenizer(name), texts)
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_new_words_are_encoded_together(tokenizer, name):
+    """Made-up words, many at once, with letters whose lower case or composed form has another length."""
+    encoder, draw = TextEncoder(tokenizer(name), most_chunks=3000), random.Random(4)
+    letters = "abcdeéßİÅσΣΩ\u0301ñ日🙂'.,-19<|"
+    texts = [" ".join("".join(draw.choices(letters, k=draw.randint(1, 8))) for _ in range(900)) for _ in range(8)]
+    texts += ["a <|endoftext|> b<|startoftext|>c", *texts[:2]]
+    assert [np.frombuffer(encoder.encode(t), "<u4").tolist() for t in texts] == plain_ids(tokenizer(name), texts)
+
+
 def test_random_mixtures_of_signs_and_space(tokenizer):
     encoder, draw = TextEncoder(tokenizer("byte_bpe_50k.json")), random.Random(5)
     texts = ["".join(draw.choices("ab, .'s\n\t\r  1é!", k=30)) for _ in range(400)]
