@@ -33,7 +33,7 @@ class _Numbers(dict):
         return number
 
 
-def word_windows(docs: DataFrame, longest: int, frequent: set[tuple[str, str]] = frozenset(), chunk_words: int = 2_000_000) -> DataFrame:
+def word_windows(docs: DataFrame, longest: int, frequent: set[tuple[str, str]] = frozenset(), chunk_words: int = 600_000) -> DataFrame:
     """Counted windows of up to ``longest`` words that begin with one word: ``first`` names this word and
     its language (null: ``und``), and ``rest`` has one line per window, with its count and then its
     other words, each after a blank.
