@@ -37,7 +37,7 @@ class TokenTree:
         ids = encoder.chunk_ids(words)
         if ids is None:  # with unusual white space only some cuts are safe
             words = re.split(r"(?<=\S)(?=[ \n\t])", text)
-        ends = np.cumsum([len(word) for word in words] or [0])
+        ends = np.cumsum(list(map(len, words)) or [0])
         starts = [0]  # of the segments, as numbers of words
         while (following := int(np.searchsorted(ends, segment + (ends[starts[-1] - 1] if starts[-1] else 0))) + 1) < len(words):
             starts.append(following)
@@ -45,7 +45,7 @@ class TokenTree:
         if ids is None:
             counts = [len(encoder.encode("".join(words[a:b]))) // 4 for a, b in zip(starts, [*starts[1:], None])]
         else:
-            counts = np.add.reduceat([len(i) // 4 for i in ids] or [0], starts)
+            counts = np.add.reduceat(np.array(list(map(len, ids)) or [0]) // 4, starts)
         leaves = 1 << (len(parts) - 1).bit_length()
         chars, tokens = np.zeros(2 * leaves, np.int32), np.zeros(2 * leaves, np.int32)
         chars[leaves : leaves + len(parts)], tokens[leaves : leaves + len(parts)] = parts, counts
