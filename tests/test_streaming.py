@@ -2,12 +2,18 @@
 
 from __future__ import annotations
 
+import math
+import random
+
+import pytest
 from pyspark.sql import functions as F
 
+from labelkit.operators import metrics, text
 from labelkit.operators.audit import compare_rows
 from labelkit.plans.tables import labelled_numeric_table, languoids, segments
 from labelkit.sources.tables import table_path
 from labelkit.streaming import jobs
+from labelkit.streaming.stop_state import StopRecord
 
 
 def test_intake_survives_restarts_and_repeated_deliveries(spark, odd_dir, tmp_path):
@@ -37,3 +43,72 @@ def test_intake_survives_restarts_and_repeated_deliveries(spark, odd_dir, tmp_pa
     assert quarantined.columns == [*sounds.columns, "reason", "batch"]
     raw = sounds.join(quarantined.select("row_id"), "row_id", "left_semi")
     assert compare_rows(raw, quarantined.drop("reason", "batch"))[2:] == (0, 0)
+
+
+def plain_stop(losses: dict[int, float | None], patience: int, least: int) -> tuple:
+    improving, lowest = [], None
+    for r in sorted(losses):
+        if losses[r] is not None and (lowest is None or losses[r] < lowest):
+            improving.append(r)
+            lowest = losses[r]
+    stop = next((r for r in sorted(losses) if r >= least and not any(r - patience < i <= r for i in improving)), None)
+    best = max((r for r in improving if stop is None or r <= stop), default=None)
+    return len(losses), stop, best, losses.get(best)
+
+
+@pytest.mark.parametrize("seed", range(60))
+def test_stop_record_takes_rounds_in_any_order(seed):
+    draw = random.Random(seed)
+    losses = {r: draw.choice([None, round(draw.random() + 9 / (r + 1), 1)]) for r in draw.sample(range(60), draw.randint(1, 60))}
+    order = list(losses) + draw.choices(list(losses), k=10)
+    draw.shuffle(order)
+    record, seen = StopRecord(), {}
+    for r in order:
+        record = StopRecord(record.starts, record.ends, record.rounds, record.losses)
+        record.add(r, losses[r])
+        seen[r] = losses[r]
+        assert record.summary(5, 8) == plain_stop(seen, 5, 8)
+
+
+def test_stop_record_ranks_nan_above_numbers():
+    record = StopRecord()
+    for r, loss in [(3, 2.0), (1, math.nan), (2, math.nan)]:
+        record.add(r, loss)
+    assert record.rounds == [1, 3]
+
+
+def test_early_stops_survive_restarts_late_and_repeated_rows(spark, odd_dir, tmp_path):
+    log, source, work = spark.read.parquet(table_path(odd_dir, "training_log")), str(tmp_path / "log"), str(tmp_path / "work")
+    for i in (2, 0, 1):  # later rounds come first, and each delivery repeats some rows
+        part = log.where((F.col("round") % 3 == i) | (F.col("round") % 10 == 0))
+        part.repartition(2).write.mode("append").parquet(source)
+        table = jobs.early_stop_stream(spark, source, work, files_per_batch=1)
+    expected = metrics.early_stopping(metrics.clean_history(log))
+    assert compare_rows(expected, jobs.read_early_stop(spark, table)) == (expected.count(),) * 2 + (0, 0)
+
+
+# Invented word files. "plain" never changes its format; the others do when late lines arrive.
+WORD_FILES = {
+    "plain.csv": [b"id,word", b"1,apple", b"2,pear", b"3,plum", b"4,fig,more", b"", b"5,quince"],
+    "late-header.csv": [b"word;id", b"apple,x;1", b"pear,y;2", b"plum;3"],
+    "late-latin.csv": [b"word", "é".encode() + b"clair", b"caf\xe9", b"tea"],
+    "late-letter.csv": [b"code,word", b"7,one", b"x8,two", b"9,three"],
+}
+
+
+def test_word_ingest_rereads_a_file_only_when_its_format_changes(spark, tmp_path):
+    source, work = str(tmp_path / "lines"), str(tmp_path / "work")
+    rows = [(name, i, bytearray(raw)) for name, raws in WORD_FILES.items() for i, raw in enumerate(raws)]
+    first = {("plain.csv", 0), ("plain.csv", 1), ("plain.csv", 4), ("late-header.csv", 1), ("late-header.csv", 2),
+             ("late-latin.csv", 0), ("late-latin.csv", 1), ("late-letter.csv", 0), ("late-letter.csv", 1)}
+    second = [r for r in rows if r[:2] not in first]
+    for part in ([r for r in rows if r[:2] in first], second + rows[:2], rows[1:3]):
+        spark.createDataFrame(part, "file_name string, line_no long, raw binary").coalesce(1).write.mode("append").parquet(source)
+        jobs.word_ingest_stream(spark, source, work)
+    whole = spark.createDataFrame(rows, "file_name string, line_no long, raw binary")
+    expected = sorted(map(tuple, text.extract_words(whole).collect()))
+    assert sorted(map(tuple, jobs.read_words(spark, work).collect())) == expected
+    since = {r["file_name"]: r["since"] for r in spark.read.parquet(f"{work}/heads").where("batch = 2").collect()}
+    assert since == {"plain.csv": 0, "late-header.csv": 1, "late-latin.csv": 1, "late-letter.csv": 1}
+    assert sorted(map(tuple, jobs.read_quarantine(spark, work).collect())) == [
+        ("late-latin.csv", 2, "not_utf8"), ("plain.csv", 4, "too_many_fields")]
