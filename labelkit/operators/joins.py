@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 DEFAULT_SALTS = 64
@@ -103,3 +103,13 @@ def join_fanout(obs: DataFrame, entities: DataFrame, key: str, obs_id: Sequence[
             F.count_if(m > 1).cast("long").alias("repeated_keys"),
         ))
     return rows[0].unionByName(rows[1])
+
+
+def label_changes(entities: DataFrame, key: str, label: str, order: str) -> DataFrame:
+    """One row per change of a key's label in ``order``: from where to where it held (``valid_to`` is null
+    for the present one) and the label that it replaced. A line that repeats the label is no change."""
+    by_line = Window.partitionBy(key).orderBy(order)
+    lines = entities.withColumn("_before", F.lag(label).over(by_line))
+    changes = lines.where(F.col("_before").isNull() | (F.col("_before") != F.col(label)))
+    return changes.select(key, F.col(order).alias("valid_from"), F.lead(order).over(by_line).alias("valid_to"), label,
+                          F.col("_before").alias("previous"))

@@ -371,3 +371,14 @@ def preview(df: DataFrame, order: Sequence[str], n: int = 5, by: str | None = No
     """The first ``n`` rows by ``order``, per ``by`` group; planned as a group limit."""
     w = (Window.partitionBy(by) if by else Window.partitionBy()).orderBy(*order)
     return df.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= n)
+
+
+def survey_agreement(rows: DataFrame, entity: str, survey: str, item: str) -> DataFrame:
+    """Per entity and item: the entity's surveys, those that list the item, their share, and whether
+    they are more than half. Repeated rows count once."""
+    listed = rows.select(entity, survey, item).distinct()
+    surveys = rows.select(entity, survey).distinct().groupBy(entity).agg(F.count(F.lit(1)).alias("surveys"))
+    items = listed.groupBy(entity, item).agg(F.count(F.lit(1)).alias("listed_in"))
+    return items.join(surveys, entity).select(
+        entity, item, "surveys", "listed_in", (F.col("listed_in") / F.col("surveys")).alias("share"),
+        (2 * F.col("listed_in") > F.col("surveys")).alias("agreed"))

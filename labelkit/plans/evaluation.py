@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelkit.operators import metrics
+from labelkit.operators.calibration import calibration
 from labelkit.sources.tables import read_table
 
 
@@ -93,3 +94,8 @@ def training_history(spark: SparkSession, tables_dir: str) -> DataFrame:
 def early_stopping_rounds(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per run: rounds, early-stop round (patience 20, not before round 32) and best round."""
     return metrics.early_stopping(training_history(spark, tables_dir))
+
+
+def run_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per run, the temperature at which its probabilities are most honest, and what it changes."""
+    return calibration(scored_examples(spark, tables_dir))

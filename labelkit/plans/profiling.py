@@ -13,7 +13,7 @@ from labelkit.operators import joins, profile
 from labelkit.operators.encode import label_dictionary as _label_dictionary
 from labelkit.operators.sampling import sample_per_class
 from labelkit.plans.tables import (
-    FAMILY, KEY, labelled_numeric_table, languoids, per_language_split_dataset, segments, strict_numeric_export,
+    FAMILY, KEY, labelled_languoids, labelled_numeric_table, languoids, per_language_split_dataset, segments, strict_numeric_export,
 )
 from labelkit.sources.tables import cut_lineage
 
@@ -372,3 +372,17 @@ def per_class_sample(spark: SparkSession, tables_dir: str, k: int = 10, seed: in
     """Up to ten labelled sounds per family, uniformly at random and repeatable."""
     t = labelled_numeric_table(spark, tables_dir).select("row_id", FAMILY)
     return sample_per_class(t, FAMILY, ["row_id"], k, seed).select("row_id", FAMILY)
+
+
+def consensus_inventories(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One inventory per language, merged from its surveys, that says which sounds most of them list."""
+    rows = segments(spark, tables_dir).where(F.col(KEY).isNotNull()).withColumn("phoneme", F.trim("phoneme"))
+    return profile.survey_agreement(rows, KEY, "inventory_id", "phoneme")
+
+
+def family_label_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How each language's family changed with the lookup's lines, and how many sounds that relabels."""
+    changes = joins.label_changes(labelled_languoids(spark, tables_dir), KEY, FAMILY, "line_no")
+    sounds = segments(spark, tables_dir).where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.count(F.lit(1)).alias("sounds"))
+    return changes.join(sounds, KEY, "left").select(
+        KEY, "valid_from", "valid_to", FAMILY, F.col("previous").alias("previous_family"), F.coalesce("sounds", F.lit(0)).alias("sounds"))

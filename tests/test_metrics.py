@@ -5,7 +5,11 @@ from __future__ import annotations
 import math
 import random
 
+import numpy as np
+import pytest
+
 from labelkit.operators import metrics
+from labelkit.operators.calibration import calibration
 
 
 def brute_mcc(pairs, k):
@@ -110,3 +114,34 @@ def test_early_stopping_matches_a_round_by_round_scan(spark):
     df = spark.createDataFrame(rows, "run_id string, round int, val_loss double")
     got = {r["run_id"]: (r["stop_round"], r["best_round"]) for r in metrics.early_stopping(df).collect()}
     assert got == expected
+
+
+def plain_calibration(rows, temperature):
+    """Mean loss and calibration error at one temperature."""
+    losses, bins = [], [0.0] * 10
+    for _, _, label, prediction, logits in rows:
+        scaled = np.array(logits) / temperature
+        p = np.exp(scaled - scaled.max())
+        p /= p.sum()
+        losses.append(-math.log(p[label]))
+        bins[sum(p.max() > i / 10 for i in range(1, 10))] += (label == prediction) - p.max()
+    return sum(losses) / len(rows), sum(map(abs, bins)) / len(rows)
+
+
+def test_calibration_finds_the_temperature_of_least_loss(spark):
+    rows, df = score_table(spark)
+    sure = [("sure", i, i % 2, i % 2, [900.0 * (1 - i % 2), 900.0 * (i % 2)]) for i in range(6)]
+    worst = [("worst", i, 0, 1, [0.0, 1.0]) for i in range(5)]
+    level = [("level", i, 0, 0, [0.5, 0.5]) for i in range(3)]
+    extra = spark.createDataFrame(sure + worst + level, df.schema)
+    found = {r["run_id"]: r for r in calibration(df.unionByName(extra)).collect()}
+    assert set(found) == {"a", "b", "c", "sure", "worst", "level"}
+    for run in ("sure", "worst", "level"):
+        assert found[run]["temperature"] is found[run]["loss_after"] is found[run]["error_after"] is None
+    for run in ("a", "b"):
+        own, row = [r for r in rows if r[0] == run], found[run]
+        tried = np.exp(np.linspace(-2, 2, 8001))
+        best = tried[np.argmin([plain_calibration(own, t)[0] for t in tried])]
+        assert row["temperature"] == pytest.approx(best, rel=1e-3) and row["loss_after"] <= row["loss_before"]
+        for when, t in (("before", 1.0), ("after", row["temperature"])):
+            assert (row[f"loss_{when}"], row[f"error_{when}"]) == pytest.approx(plain_calibration(own, t))
