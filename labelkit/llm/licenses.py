@@ -36,12 +36,21 @@ _SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
 _WORDS = bytes.maketrans(_SEPARATORS + bytes(range(65, 91)), b" " * len(_SEPARATORS) + bytes(range(97, 123)))
 _TAG_IN_TEXT = re.compile(r"SPDX-License-Identifier:[ \t]*([^\r\n]*)", re.IGNORECASE | re.ASCII)
 _TOKEN = re.compile(r"[()]|[A-Za-z0-9.+-]+")
+_VERSION = re.compile(r"[ -]?v?[0-9][0-9.]*\+?$|-.*")
 
 
-def label_of(identifier: str) -> str:
-    """``GPL-3.0-or-later`` gives ``gpl``; an identifier without a known start stays as it is."""
+def label_of(identifier: str) -> str | None:
+    """``GPL-3.0-or-later`` and ``GPLv3`` give ``gpl``, and a ``LicenseRef-`` name stays as it is.
+    Other words name no licence and give None."""
     name = identifier.lower()
-    return next((known for known in sorted(DUTIES, key=len, reverse=True) if name == known or name.startswith(f"{known}-")), name)
+    if name.startswith("licenseref-"):
+        return name
+    known = (label for label in sorted(DUTIES, key=len, reverse=True) if name.startswith(label))
+    return next((label for label in known if name == label or _VERSION.fullmatch(name, len(label))), None)
+
+
+def _is_exception(name: str) -> bool:
+    return "-exception" in name.lower() or name.lower().endswith("-note")
 
 
 def to_postfix(expression: str) -> list[str]:
@@ -53,6 +62,7 @@ def to_postfix(expression: str) -> list[str]:
     stack: list[str] = []
     operand_next = True
     for token in _TOKEN.findall(expression):
+        token = token.rstrip(".")  # the end of a sentence
         word = token.lower()
         if token == "(" and operand_next:
             stack.append(token)
@@ -64,13 +74,14 @@ def to_postfix(expression: str) -> list[str]:
                 output.append(stack.pop())
             stack.append(word)
             operand_next = True
-        elif token not in "()" and word not in OPERATORS and operand_next:
+        elif operand_next and (_is_exception(token) if stack and stack[-1] == "with" else label_of(token)):
             output.append(token)
             operand_next = False
         else:
             break
-    if operand_next and stack and stack[-1] in OPERATORS:
-        stack.pop()  # an operator at the end has nothing to work on
+    if operand_next:  # an operator at the end has nothing to work on
+        while stack and stack.pop() == "(":
+            pass
     return output + [s for s in reversed(stack) if s != "("]
 
 
@@ -85,7 +96,7 @@ def evaluate(expression: str) -> tuple[set[str], float]:
             if token == "with":
                 labels.discard(right)
         else:
-            label = label_of(token)
+            label = label_of(token) or token.lower()
             labels.add(label)
             values.append((label, DUTIES.get(label, UNKNOWN_DUTY)))
     return labels, max((v for _, v in values), default=0.0)
@@ -95,7 +106,8 @@ def find_licenses(docs: DataFrame) -> DataFrame:
     """One row per document, from its whole text.
 
     ``n_words``, ``places`` (label and first word of each of :data:`PHRASES`, words from 0, in
-    order), ``labels`` (all that was found, sorted) and ``duty`` (the heaviest, 0 without a find).
+    order), ``labels`` (all that was found, sorted) and ``duty`` (the heaviest, 0 without a find). A
+    phrase inside a longer one, as in "lesser general public license", adds no duty of its own.
     Words are runs of ASCII letters and digits and of all characters beyond ASCII, with A-Z in
     lower case. Null texts count as empty; repeated rows are searched each for itself; other
     columns are ignored; an empty table gives no rows.
@@ -114,18 +126,23 @@ def find_licenses(docs: DataFrame) -> DataFrame:
             joined = f" {b' '.join(words).decode()} "
             places, labels, duties, word, counted = [], set(), [0.0], 0, 0
             tagged = False
-            hits = sorted((end - len(phrase) - 1, phrase) for end, phrase in automaton.iter(joined))
-            for start, phrase in hits:
+            # of phrases that start together, the longest comes first
+            hits = sorted((end - len(phrase) - 1, -end, phrase) for end, phrase in automaton.iter(joined))
+            covered = 0
+            for start, before, phrase in hits:
                 word += joined.count(" ", counted, start)
                 counted = start
                 if phrase == TAG:
                     tagged = True
                     continue
                 label = PHRASES.get(phrase) or MORE_PHRASES[phrase]
+                part_of_longer, covered = -before <= covered, max(covered, -before)
                 if phrase in PHRASES:
                     places.append((label, word))
-                labels.add(label)
-                duties.append(DUTIES[label])
+                    labels.add(label)
+                if not part_of_longer:
+                    labels.add(label)
+                    duties.append(DUTIES[label])
             for m in _TAG_IN_TEXT.finditer(text) if tagged else ():
                 named, duty = evaluate(m[1])
                 labels |= named

@@ -124,7 +124,13 @@ def test_automaton_prefers_its_own_format():
     ("MIT OR Apache-2.0", ["MIT", "Apache-2.0", "or"], {"mit", "apache"}, 0.2),
     ("MIT AND (GPL-3.0-only OR BSD-3-Clause)", ["MIT", "GPL-3.0-only", "BSD-3-Clause", "or", "and"], {"mit", "gpl", "bsd"}, 0.2),
     ("GPL-2.0 WITH Classpath-exception-2.0 AND MIT", ["GPL-2.0", "Classpath-exception-2.0", "with", "MIT", "and"], {"gpl", "mit"}, 0.4),
-    ("MIT and then prose", ["MIT", "then", "and"], {"mit", "then"}, 0.5),
+    ("MIT and then prose", ["MIT"], {"mit"}, 0.2),
+    ("MIT. And more", ["MIT"], {"mit"}, 0.2),
+    ("GPLv3+ or LicenseRef-Own-1", ["GPLv3+", "LicenseRef-Own-1", "or"], {"gpl", "licenseref-own-1"}, 0.5),
+    ("GPL-2.0 with care", ["GPL-2.0"], {"gpl"}, 0.8),
+    ("mitigation of risks", [], set(), 0.0),
+    ("ISC AND (", ["ISC"], {"isc"}, 0.2),
+    ("ISC AND (MIT OR ((", ["ISC", "MIT", "and"], {"isc", "mit"}, 0.2),
     ("MIT or", ["MIT"], {"mit"}, 0.2),
     ("", [], set(), 0.0),
     (") OR", [], set(), 0.0),
@@ -148,6 +154,12 @@ def test_license_places_match_a_search_by_words(corpus, odd_texts):
     assert rows[-1]["labels"] == ["gpl", "isc"] and rows[-1]["duty"] == 0.2
 
 
+def test_phrase_inside_a_longer_one_adds_no_duty(corpus):
+    texts = ["GNU Lesser General Public License", "under CC BY-SA", "Lesser General Public License, then the General Public License"]
+    rows = licenses.find_licenses(corpus(texts)).orderBy("doc_id").collect()
+    assert [(r["labels"], r["duty"]) for r in rows] == [(["gpl", "lgpl"], 0.6), (["cc-by-sa"], 0.7), (["gpl", "lgpl"], 0.8)]
+
+
 def test_toxicity_is_learned_and_sees_through_disguise(spark, corpus, odd_texts):
     draw = random.Random(4)
     plain = [f"word{chr(97 + i % 26)}{chr(97 + i // 26)}" for i in range(300)]
