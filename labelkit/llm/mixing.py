@@ -53,12 +53,16 @@ def plan_mix(
     Rows that share a ``doc_id`` are documents of their own. The same rows, weights and seed give
     the same mix. An empty table gives no rows.
     """
+    # drawn by all columns, so that only equal rows can tie and rows without an id are spread as well
+    whole = F.struct("*")
+    if "map<" in docs.schema.simpleString():
+        whole = F.to_json(whole)  # maps have no hash
     # cells of about equal size, however many documents a source has
     buckets = max(1, round(docs.count() ** 0.5 / 4))
     rows = docs.select(
         F.struct("*").alias("row"), F.col("source").cast("string").alias("source"),
         (word_count(F.col("text")) if size is None else size.cast("long")).alias("size"),
-        F.xxhash64("doc_id", F.lit(seed)).alias("draw"),
+        F.xxhash64(whole, F.lit(seed)).alias("draw"),
     ).withColumn("size_class", F.floor(2 * F.log2(F.col("size") + 1)).cast("int")).withColumn(
         "cell", F.to_json(F.struct("source", "size_class", F.pmod("draw", F.lit(buckets)).alias("bucket"))))
 
@@ -71,7 +75,7 @@ def plan_mix(
 
     expected = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = F.pmod(F.xxhash64(F.col("source"), F.lit(seed), F.lit("offset")), F.lit(1 << 30)) / float(1 << 30)
-    place = F.col("ahead") + F.row_number().over(Window.partitionBy("cell").orderBy("size", "draw", "row.doc_id"))
+    place = F.col("ahead") + F.row_number().over(Window.partitionBy("cell").orderBy("size", "draw"))
     return (
         join_small(rows, stored(placed, "mix-places"), ["cell"])
         .withColumn("place", place)

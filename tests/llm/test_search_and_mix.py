@@ -76,6 +76,14 @@ def test_mix_reaches_its_targets(corpus):
     assert {(r["doc_id"], r["copies"]) for r in rows} == {tuple(r) for r in again}
 
 
+def test_rows_without_an_id_mix_alike_in_any_order(corpus):
+    texts = [f"{i % 50} {i} word" for i in range(400)]
+    docs = corpus(texts, ids=[None] * 200 + [7] * 200)
+    runs = [{tuple(r) for r in mixing.plan_mix(d, total_share=0.5).select("row.text", "copies").collect()}
+            for d in (docs, docs.orderBy(F.desc("text")).repartition(5))]
+    assert runs[0] == runs[1] and {copies for _, copies in runs[0]} == {0, 1}
+
+
 def test_mixed_rows_keep_all_columns(corpus):
     docs = corpus(["a b c", "d", None, "e f"], [1, 1, None, 3])
     mixed = mixing.mix_documents(docs)
