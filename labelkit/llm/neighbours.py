@@ -3,8 +3,8 @@
 Pivots, which are vectors of the table themselves, divide it into cells. Each cell is summarised by
 its pivot and its radius. The summaries alone give every query a score that it is sure to reach, and
 every cell a bound that none of its vectors exceeds for that query; a query is sent only to the
-cells whose bound reaches its sure score. Cells are cut into blocks of bounded size and each block is solved
-on its own; the best of all blocks are merged at the end.
+cells whose bound reaches its sure score. Cells and queries are cut into blocks of bounded size, each pair
+of blocks is solved on its own, and the best of all blocks are merged at the end.
 """
 
 from __future__ import annotations
@@ -51,7 +51,7 @@ def scaled_vectors(vectors: DataFrame, scale: int = 256) -> DataFrame:
 
 
 def nearest_neighbours(
-    vectors: DataFrame, is_query: Column, k: int = 5, most_pivots: int = 256, block_rows: int = 4_000,
+    vectors: DataFrame, is_query: Column, k: int = 5, most_pivots: int = 256, block_rows: int = 4_000, block_queries: int = 20_000,
 ) -> DataFrame:
     """Each query's ``k`` highest inner products among all other vectors of ``vectors``.
 
@@ -63,12 +63,13 @@ def nearest_neighbours(
     different lengths, the shorter count as filled up with zeros. Scores must fit 64 bits. An
     empty table gives no rows.
 
-    ``most_pivots`` bounds the pivots, drawn by hash, and so all that is broadcast.
+    ``most_pivots`` bounds the pivots, drawn by hash, and so all that is broadcast. A task holds about
+    ``block_rows`` vectors and ``block_queries`` queries at once, however many there are.
     """
     spark = vectors.sparkSession
     vectors = stored(vectors.select("vec_id", "v", is_query.alias("is_query")), "vectors")
-    size = vectors.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width")).first()
-    n, width = size["n"], size["width"] or 0
+    size = vectors.agg(F.count("*").alias("n"), F.max(F.size("v")).alias("width"), F.count_if("is_query").alias("queries")).first()
+    n, width, parts = size["n"], size["width"] or 0, max(1, -(-size["queries"] // block_queries))
     drawn = vectors.orderBy(F.xxhash64("vec_id"), "vec_id", "v").select("vec_id", "v").limit(min(most_pivots, max(1, round(n**0.5)))).collect()
     pivots, pivot_ids = np.zeros((max(1, len(drawn)), width)), np.array([row["vec_id"] for row in drawn], np.int64)
     for i, row in enumerate(drawn):
@@ -89,6 +90,8 @@ def nearest_neighbours(
     radii = np.array([summary[c]["radius"] for c in cells])
     blocks = np.array([-(-summary[c]["n"] // block_rows) for c in cells], int)
 
+    longest = np.sqrt((pivots**2).sum(1))
+
     def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids, x = batch.column("vec_id").to_numpy(), _matrix(batch.column("v"), width).astype(float)
@@ -97,8 +100,9 @@ def nearest_neighbours(
             sure = x @ pivots.T
             sure[ids[:, None] == pivot_ids] = -np.inf
             least = np.sort(sure, axis=1)[:, -k] if len(pivot_ids) >= k else np.full(len(ids), -np.inf)
-            most = x @ pivots[cells].T + np.sqrt((x**2).sum(1))[:, None] * radii
-            slack = 1e-9 * (np.abs(most) + 1)  # for the rounding of the bound
+            norms = np.sqrt((x**2).sum(1))[:, None]
+            most = x @ pivots[cells].T + norms * radii
+            slack = 1e-9 * (norms * (longest.max() + radii) + 1)  # for the rounding of products and bounds
             query, cell = np.nonzero(most + slack >= least[:, None])
             times = blocks[cell]
             query, cell = np.repeat(query, times), np.repeat(cell, times)
@@ -126,8 +130,11 @@ def nearest_neighbours(
 
     most_blocks = spark.createDataFrame([(int(c), int(b)) for c, b in zip(cells, blocks)], "cell int, blocks int")
     data = celled.join(F.broadcast(most_blocks), "cell").select(
-        "cell", F.pmod(F.xxhash64("vec_id", "v"), F.col("blocks")).cast("int").alias("block"), "vec_id", "v")
+        "cell", F.pmod(F.xxhash64("vec_id", "v"), F.col("blocks")).cast("int").alias("block"), "vec_id", "v",
+        F.explode(F.sequence(F.lit(0), F.lit(parts - 1))).alias("part"))
     queries = celled.where("is_query").groupBy("vec_id").agg(F.min("v").alias("v")).mapInArrow(route, "cell int, block int, vec_id long, v array<long>")
-    found = queries.groupBy("cell", "block").cogroup(data.groupBy("cell", "block")).applyInArrow(solve, MATCHES)
+    queries = queries.withColumn("part", F.pmod(F.xxhash64("vec_id"), F.lit(parts)).cast("int"))
+    blocked = ("cell", "block", "part")
+    found = queries.groupBy(*blocked).cogroup(data.groupBy(*blocked)).applyInArrow(solve, MATCHES)
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

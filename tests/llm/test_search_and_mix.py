@@ -6,19 +6,21 @@ import math
 import random
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from labelkit.llm import mixing, neighbours
 
 
-def test_neighbours_match_brute_force(spark):
+@pytest.mark.parametrize("block_queries", [5, 20_000])
+def test_neighbours_match_brute_force(spark, block_queries):
     draw = np.random.default_rng(1)
     vectors = {i: draw.normal(size=8).tolist() for i in range(0, 600)}
     vectors |= {i: [0.5] * 8 for i in range(600, 700)}  # ties
     vectors |= {700: None, 701: [math.nan] * 8, 702: [None, 1.0], 703: [math.inf], 704: [1.0], 705: [], 710: [90.0] * 8}
     table = spark.createDataFrame([(i, v, "x") for i, v in vectors.items()], "vec_id long, embedding array<float>, cell string")
     scaled = neighbours.scaled_vectors(table.repartition(5))
-    found = neighbours.nearest_neighbours(scaled, F.col("vec_id") % 50 == 0, k=5, block_rows=40).collect()
+    found = neighbours.nearest_neighbours(scaled, F.col("vec_id") % 50 == 0, k=5, block_rows=40, block_queries=block_queries).collect()
     whole = {}
     for i, v in vectors.items():
         if v is not None and all(x is not None and math.isfinite(x) for x in v):
