@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,20 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def briefly_stored(df: DataFrame, purpose: str) -> Iterator[DataFrame]:
+    """Like :func:`stored`, but the new folder is deleted at the end of the block, by when all that
+    reads it must have run. For what should not stay, such as credentials found in texts."""
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
+
+
 def text_rows(docs: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of every row, about to go to Python.
 

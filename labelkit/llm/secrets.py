@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from labelkit.llm.common import map_rows, stored, text_rows
+from labelkit.llm.common import briefly_stored, map_rows, text_rows
 
 KINDS = ("assign", "access", "hex", "format")
 ASSIGN = re.compile(
@@ -241,25 +241,28 @@ def _ordinary_words(words: DataFrame) -> OrdinaryWords:
     return OrdinaryWords({r["gram"]: r["n"] for r in grams.collect()})
 
 
-def credential_formats(docs: DataFrame, most_examples: int = 1_000) -> CredentialFormats:
+def credential_formats(docs: DataFrame, most_examples: int = 1_000, piece: int = 256) -> CredentialFormats:
     """Infer one automaton for each kind of credential, and count the characters of ordinary words.
 
     All texts are searched; of the distinct credentials found, each kind's automaton learns from
-    ``most_examples``, drawn by hash. Words and credentials of over 256 characters teach nothing.
-    A single example is enough: the fewer there are, the more states merge and the less certain
-    each symbol is.
+    ``most_examples``, drawn by hash. Longer credentials than ``piece`` characters teach in pieces of
+    that length, each an example. A single example is enough: the fewer there are, the more states merge
+    and the less certain each symbol is. The credentials found are deleted from storage at the end.
     """
     finds = map_rows(text_rows(docs).select("text"), "found array<struct<kind:string,credential:string>>",
                      lambda: _credentials_and_words)
-    found = finds.where(F.size("found") > 0).select(F.inline("found")).where(F.length("credential") <= 256)
-    distinct = stored(found.distinct(), "credentials")
-    sizes = {r["kind"]: r["count"] for r in distinct.where("kind != 'word'").groupBy("kind").count().collect()}
+    found = finds.where(F.size("found") > 0).select(F.inline("found"))
+    starts = F.sequence(F.lit(1), F.length("credential"), F.lit(piece))
+    pieces = F.explode(F.transform(starts, lambda at: F.substring("credential", at, F.lit(piece)))).alias("example")
     automata = {}
-    for kind in KINDS[:3]:
-        if kind in sizes:
-            drawn = distinct.where(F.col("kind") == kind).orderBy(F.xxhash64("credential"), "credential").limit(most_examples).collect()
-            automata[kind] = (FormatAutomaton(Counter(shape(r["credential"]) for r in drawn)), sizes[kind])
-    return CredentialFormats(automata, _ordinary_words(distinct.where("kind = 'word'")))
+    with briefly_stored(found.distinct(), "credentials") as distinct:
+        sizes = {r["kind"]: r["count"] for r in distinct.where("kind != 'word'").groupBy("kind").count().collect()}
+        for kind in KINDS[:3]:
+            if kind in sizes:
+                examples = distinct.where(F.col("kind") == kind).select(pieces)
+                drawn = examples.orderBy(F.xxhash64("example"), "example").limit(most_examples).collect()
+                automata[kind] = (FormatAutomaton(Counter(shape(r["example"]) for r in drawn)), sizes[kind])
+        return CredentialFormats(automata, _ordinary_words(distinct.where("kind = 'word'")))
 
 
 def _span_finder(formats: CredentialFormats):

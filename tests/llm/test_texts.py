@@ -5,6 +5,7 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from pathlib import Path
 
 import pytest
 
@@ -113,6 +114,19 @@ def test_few_credentials_teach_a_format(corpus):
     assert [tuple(s) for s in found[-1]] == [("format", 4, 28)] and not any(found[:20])
 
 
+def test_long_credentials_teach_and_none_stays_stored(spark, corpus):
+    # the credentials are made up: random capitals and digits, longer than one piece
+    draw = random.Random(8)
+    key = lambda n: "".join(draw.choices("ABCDEFGHIJKLMNOPQRSTUVWXYZ0123456789", k=n))
+    prose = [" ".join("".join(draw.choices(["ta", "ne", "ri", "so"], k=draw.randint(3, 6))) for _ in range(40)) for _ in range(20)]
+    docs = corpus(prose + [f"token = {key(600)}" for _ in range(5)] + [f"see {key(300)} there"])
+    folder = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(folder.glob("credentials-*"))
+    found = [r["spans"] for r in secrets.find_secrets(docs, secrets.credential_formats(docs)).orderBy("doc_id").collect()]
+    assert [tuple(s) for s in found[-1]] == [("format", 4, 304)] and not any(found[:20])
+    assert set(folder.glob("credentials-*")) == before
+
+
 def test_automaton_prefers_its_own_format():
     automaton = secrets.FormatAutomaton(Counter({"A0A0A0A0": 50, "A0A0": 50}))
     assert len(automaton.next[0]) == 1
