@@ -4,14 +4,20 @@ sequences of token ids.
 
 Every stage takes the session, the documents that the stage before kept, and the folder of input
 tables. Each result is written as Parquet and read again, so a lost executor never costs more than
-the stage that is running.
+the stage that is running. All but the last are deleted at the end.
+
+Null and empty texts pass the first four stages; rows that share a ``doc_id`` are one document to the second,
+which keeps one of them, and rows without one all stay. Further columns are kept up to the last
+stage, whatever their names. Without documents the result is empty.
 """
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 
-from labelkit.llm.common import stored
+from labelkit.llm.common import briefly_stored, stored
 from labelkit.llm.jobs import learned_toxicity, tokenizer_file
 from labelkit.llm.mixing import mix_documents
 from labelkit.llm.near_duplicates import drop_near_duplicates
@@ -58,6 +64,8 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
     docs = read_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}")
-    return docs
+    *earlier, (_, last) = STAGES
+    with ExitStack() as between:
+        for name, stage in earlier:
+            docs = between.enter_context(briefly_stored(stage(spark, docs, sf_dir), f"corpus-{name.replace(' ', '-')}"))
+        return stored(last(spark, docs, sf_dir), "corpus-sequences")
