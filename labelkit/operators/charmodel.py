@@ -12,11 +12,13 @@ from __future__ import annotations
 
 import json
 import os
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from labelkit.functions.core import uniform
+from labelkit.functions.scores import argmax_first
 from labelkit.sources.tables import cut_lineage
 
 START, END, UNKNOWN = "^", "$", "<UNK>"
@@ -48,6 +50,65 @@ def fit_counts(windows: DataFrame, k: int, start_id: int, context: str = "contex
     return events.groupBy("key", "order", "target").agg(F.count(F.lit(1)).alias("count"))
 
 
+def mixed_distributions(contexts: DataFrame, k: int, size: int) -> dict[int, DataFrame]:
+    """For each order 0 to ``k``, the probability of every next character after the last characters of a context.
+
+    ``contexts`` counts each ``context`` of ``k`` ids and ``target`` (``n``, which may be 0, as contexts
+    that were never fitted on are given a distribution too). The longer history's shares are mixed with
+    the next shorter one's, which weighs as much as the history has different successors, and in the
+    end with an equal chance for all ``size`` characters, so no probability is 0. Tables hold one row
+    per distinct history, and the shorter ones are summed from the longest.
+    """
+    counts = contexts.select(F.col("context").alias("history"), "target", "n")
+    tallies = {}
+    for order in range(k, -1, -1):
+        if order < k:
+            shorter = F.slice("history", 2, order) if order else F.array().cast("array<int>")
+            counts = counts.select(shorter.alias("history"), "target", "n")
+        counts = cut_lineage(counts.groupBy("history", "target").agg(F.sum("n").alias("n")))
+        tallies[order] = counts.groupBy("history").agg(
+            F.map_from_entries(F.collect_list(F.struct("target", "n"))).alias("seen"),
+            F.sum("n").alias("total"), F.count_if(F.col("n") > 0).alias("kinds"))
+    found: dict[int, DataFrame] = {}
+    for order in range(k + 1):
+        if order:
+            parents = found[order - 1].select(F.col("history").alias("shorter"), F.col("chances").alias("parent"))
+            shorter = F.slice("history", 2, order - 1) if order > 1 else F.array().cast("array<int>")
+            rows = tallies[order].withColumn("shorter", shorter).join(parents, "shorter")
+        else:
+            rows = tallies[0].withColumn("parent", F.array_repeat(F.lit(1.0 / size), size))
+        mixed = F.transform("parent", lambda p, i: (
+            F.coalesce(F.element_at("seen", i), F.lit(0)) + F.col("kinds") * p) / (F.col("total") + F.col("kinds")))
+        found[order] = cut_lineage(rows.select("history", F.when(F.col("total") > 0, mixed).otherwise(F.col("parent")).alias("chances")))
+    return found
+
+
+def compare_context_sizes(windows: DataFrame, size: int, k: int = 4, candidates: tuple[int, ...] = (1, 2, 4)) -> DataFrame:
+    """How well models that see only the last 1, 2 or 4 characters predict the targets set aside.
+
+    ``windows`` holds ``context`` (``k`` ids), ``target``, ``held_out`` and how often the window occurs
+    (``n``); ``size`` is the alphabet's. All models are fitted and judged on the same targets. One row
+    per candidate with the cross-entropy and accuracy; ``chosen`` marks the lowest cross-entropy, of
+    equal ones the smallest size. Without windows there are no rows.
+    """
+    counts = cut_lineage(windows.groupBy("context", "target").agg(
+        F.sum(F.when(F.col("held_out"), 0).otherwise(F.col("n"))).alias("n"),
+        F.sum(F.when(F.col("held_out"), F.col("n")).otherwise(0)).alias("tested")))
+    chances, reports = mixed_distributions(counts, k, size), []
+    fitted = counts.agg(F.sum("n")).scalar()
+    for order in candidates:
+        asked = counts.where("tested > 0").select(F.slice("context", k - order + 1, order).alias("history"), "target", "tested")
+        asked = asked.groupBy("history", "target").agg(F.sum("tested").alias("tested")).join(chances[order], "history")
+        right = argmax_first("chances") == F.col("target")
+        reports.append(asked.agg(
+            F.lit(order).alias("context_size"), fitted.alias("fit_targets"), F.sum("tested").alias("test_targets"),
+            (-F.sum(F.col("tested") * F.log(F.get("chances", "target"))) / F.sum("tested")).alias("cross_entropy"),
+            (F.sum(F.when(right, F.col("tested")).otherwise(0)) / F.sum("tested")).alias("accuracy")))
+    report = cut_lineage(reduce(DataFrame.unionByName, reports).where("test_targets > 0"))
+    best = report.agg(F.min(F.struct("cross_entropy", "context_size"))["context_size"]).scalar()
+    return report.withColumn("chosen", F.col("context_size") == best)
+
+
 def distributions(counts: DataFrame, masked: list[int]) -> DataFrame:
     """Per history: ``(key, order, dist)`` with ``dist`` the sorted (target, count) pairs, masked
     targets removed, and the best target (highest count, ties to the smaller id)."""

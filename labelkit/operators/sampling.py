@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from labelkit.functions.core import uniform
-from labelkit.operators.ranking import null_safe_keys, rank_within
+from labelkit.operators.ranking import null_safe_keys, ordered_positions, rank_within
 
 CHUNK = 4096
 
@@ -108,6 +108,13 @@ def split_entities(df: DataFrame, label: str, draw: str, ties: Sequence[str], te
     return split_random(df, draw, ties, test_fraction, split_col)
 
 
+def deal_folds(df: DataFrame, label: str, draw: str, ties: Sequence[str], folds: int = 5, fold_col: str = "fold") -> DataFrame:
+    """Deal rows into folds 0 to ``folds - 1``, so that the folds' sizes, and each class's counts in them, differ
+    by at most one: all rows in order of class and draw are dealt out in turn."""
+    dealt = ordered_positions(df, [label, draw, *ties], "_position")
+    return dealt.withColumn(fold_col, (F.col("_position") % folds).cast("int")).drop("_position", draw)
+
+
 def shuffle_batches(df: DataFrame, draw: str, ties: Sequence[str], size: int) -> DataFrame:
     """Seeded permutation positions 0..T-1 and ``batch = position // size``."""
     ranked = rank_within(df, [], draw, ties, rank_col="_rank")

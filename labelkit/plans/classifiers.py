@@ -44,7 +44,7 @@ def evaluation_tables(pred: DataFrame, label: str = "label_id", prediction: str
             "accuracy_by_class_size": metrics.accuracy_by_class_size(metrics.per_class_accuracy(p))}
 
 
-def _write_reports(out: str, tables: dict[str, DataFrame]) -> None:
+def write_reports(out: str, tables: dict[str, DataFrame]) -> None:
     for name, df in tables.items():
         df.write.mode("overwrite").parquet(os.path.join(out, name))
 
@@ -141,7 +141,7 @@ def family_from_segment_features(spark: SparkSession, tables_dir: str, seed: int
     names.write.mode("overwrite").parquet(os.path.join(out, "label_dictionary"))
     test = d.where(F.col("split") == "test").withColumn("_x", array_to_vector("features"))
     pred = scored(result.model, test).select(*IDS, "label_id", "prediction")
-    _write_reports(out, evaluation_tables(pred))
+    write_reports(out, evaluation_tables(pred))
     return pred
 
 
@@ -165,7 +165,7 @@ def saved_model_batch_scoring(spark: SparkSession, tables_dir: str, seed: int =
     return score_with_saved_model(rows, model_dir).select(*IDS, "prediction")
 
 
-def _bag_vectors(rows: DataFrame, vocab: list[str]) -> DataFrame:
+def bag_vectors(rows: DataFrame, vocab: list[str]) -> DataFrame:
     """Mean one-hot vector of each language's phonemes (the mean of its token vectors).
 
     Tokens are counted per inventory (a bounded bag), vectorised, summed per language and
@@ -178,6 +178,32 @@ def _bag_vectors(rows: DataFrame, vocab: list[str]) -> DataFrame:
     return Normalizer(inputCol="_sum", outputCol="_x", p=1.0).transform(summed).select(KEY, "_x")
 
 
+def counted_bag_vectors(counts: DataFrame, vocab: list[str]) -> DataFrame:
+    """The vectors of :func:`bag_vectors`, from ``n`` sounds for each language and ``_token``."""
+    cv = CountVectorizerModel.from_vocabulary(vocab, inputCol="_tokens", outputCol="_counts")
+    counted = cv.transform(counts.select(KEY, F.array("_token").alias("_tokens"), F.col("n").cast("double").alias("n")))
+    summed = counted.groupBy(KEY).agg(Summarizer.sum(F.col("_counts"), F.col("n")).alias("_sum"))
+    return Normalizer(inputCol="_sum", outputCol="_x", p=1.0).transform(summed).select(KEY, "_x")
+
+
+def known_tokens(rows: DataFrame, vocabulary: DataFrame) -> DataFrame:
+    """Add ``_token``: the phoneme, or ``<UNK>`` if it is missing or outside the vocabulary."""
+    known = vocabulary.select(F.col("token").alias("phoneme"), F.col("token").alias("_token"))
+    return rows.join(known, "phoneme", "left").fillna(encode.UNK, ["_token"])
+
+
+def fit_bags(train: DataFrame) -> PipelineModel:
+    """Class-weighted multinomial logistic regression from bag vectors (``_x``) to families."""
+    indexer = StringIndexer(inputCol=FAMILY, outputCol="_label", stringOrderType="alphabetAsc").fit(train)
+    train = indexer.transform(train)
+    counts = train.groupBy("_label").agg(F.count(F.lit(1)).alias("n"))
+    w = sampling.class_weights_inv_sqrt(counts, "_label", "n").select("_label", "weight")
+    train = cut_lineage(train.join(w, "_label", "inner"))
+    regression = LogisticRegression(featuresCol="_x", labelCol="_label", weightCol="weight", family="multinomial",
+                                    maxIter=50, regParam=1e-3)
+    return PipelineModel(stages=[indexer, regression.fit(train)])
+
+
 def family_from_inventory_bags(spark: SparkSession, tables_dir: str, seed: int = SEED,
                                out_dir: str | None = None) -> DataFrame:
     """A language's family from its bag of sounds: entities split 80/20, vocabulary from the
@@ -197,16 +223,9 @@ def family_from_inventory_bags(spark: SparkSession, tables_dir: str, seed: int =
                                                 F.count_if(F.col("_known").isNull()).alias("oov_rows"))
     oov.write.mode("overwrite").parquet(os.path.join(out, "oov_test_rows"))
 
-    vectors = _bag_vectors(t, vocab).join(split, KEY, "inner")
-    train = vectors.where(F.col("split") == "train")
-    indexer = StringIndexer(inputCol=FAMILY, outputCol="_label", stringOrderType="alphabetAsc").fit(train)
-    train = indexer.transform(train)
-    counts = train.groupBy("_label").agg(F.count(F.lit(1)).alias("n"))
-    w = sampling.class_weights_inv_sqrt(counts, "_label", "n").select("_label", "weight")
-    train = cut_lineage(train.join(w, "_label", "inner"))
-    regression = LogisticRegression(featuresCol="_x", labelCol="_label", weightCol="weight", family="multinomial",
-                                    maxIter=50, regParam=1e-3)
-    model = PipelineModel(stages=[indexer, regression.fit(train)])
+    vectors = bag_vectors(t, vocab).join(split, KEY, "inner")
+    model = fit_bags(vectors.where(F.col("split") == "train"))
+    indexer = model.stages[0]
     model.write().overwrite().save(os.path.join(out, "model"))
     # the true family may be one that no training language has, so the model doesn't see it
     test = vectors.where(F.col("split") == "test").withColumnRenamed(FAMILY, "_true")
@@ -218,7 +237,7 @@ def family_from_inventory_bags(spark: SparkSession, tables_dir: str, seed: int =
     mapping = F.create_map(*[x for s, i in lookup.items() for x in (F.lit(s), F.lit(i))])
     numeric = ids.select(F.coalesce(F.element_at(mapping, F.col("_t")), F.lit(-1)).alias("label_id"),
                          F.element_at(mapping, F.col("_p")).alias("prediction"))
-    _write_reports(out, evaluation_tables(numeric))
+    write_reports(out, evaluation_tables(numeric))
     return pred
 
 
@@ -239,9 +258,8 @@ def unlabelled_language_families(spark: SparkSession, tables_dir: str, seed: int
     lang = languoids(spark, tables_dir).where(F.col(FAMILY).isNotNull())
     rows = segments(spark, tables_dir).where(F.col(KEY).isNotNull()).select(KEY, "inventory_id", "phoneme")
     rows = rows.join(lang.select(KEY), KEY, "left_anti")
-    known = vocabulary.select(F.col("token").alias("phoneme"), F.col("token").alias("_token"))
-    rows = rows.join(known, "phoneme", "left").fillna(encode.UNK, ["_token"])
-    pred = scored(model, _bag_vectors(rows, tokens)).select(
+    rows = known_tokens(rows, vocabulary)
+    pred = scored(model, bag_vectors(rows, tokens)).select(
         KEY, F.get(F.array(*map(F.lit, model.stages[0].labels)), "prediction").alias(FAMILY),
         F.get("scores", "prediction").alias("probability"))
     names = lang.where(F.col("family_name").isNotNull()).groupBy(FAMILY).agg(F.max_by("family_name", "line_no").alias("family_name"))
@@ -282,5 +300,5 @@ def strict_table_classifier(spark: SparkSession, tables_dir: str, seed: int = SE
     result.history.write.mode("overwrite").parquet(os.path.join(out, "history"))
     PipelineModel(stages=[result.model]).write().overwrite().save(os.path.join(out, "model"))
     pred = cut_lineage(scored(result.model, rows.where(F.col("split") == "test")).select(*IDS, "label_id", "prediction"))
-    _write_reports(out, evaluation_tables(pred))
+    write_reports(out, evaluation_tables(pred))
     return pred

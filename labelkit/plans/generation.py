@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from labelkit.functions.core import uniform
 from labelkit.operators import text
-from labelkit.operators.charmodel import NextCharModel
+from labelkit.operators.charmodel import NextCharModel, compare_context_sizes
+from labelkit.operators.sampling import split_random
 from labelkit.plans.words import word_lines
 from labelkit.sources.tables import cut_lineage, read_table, scratch_path
 
@@ -58,6 +59,20 @@ def generation_temperature_report(spark: SparkSession, tables_dir: str, seed: in
         "temperature", "prompts", "words", "distinct_words", "known_words", "mean_length")
 
 
+def context_size_comparison(spark: SparkSession, tables_dir: str, seed: int = SEED) -> DataFrame:
+    """Which context size predicts unseen words best: 1, 2 or 4 characters.
+
+    A tenth of the distinct words that are long enough for a window is set aside, with all their
+    occurrences. Equal words are counted first and cut into windows once.
+    """
+    words = cut_lineage(text.extract_words(word_lines(spark, tables_dir)).groupBy("word").agg(F.count(F.lit(1)).alias("n")))
+    alphabet = text.alphabet_map(text.char_vocabulary(words))
+    long_enough = words.where(F.length("word") > 4).withColumn("_u", uniform(seed, "context_size_words", "word"))
+    split = split_random(long_enough, "_u", ["word"], 0.1).withColumn("held_out", F.col("split") == "test")
+    windows = text.context_windows(split, alphabet, 4, keys=("held_out", "n"))
+    return compare_context_sizes(windows, len(alphabet))
+
+
 def word_generation(spark: SparkSession, tables_dir: str, start: str = "t", samples: int = 5,
                     max_length: int = 10, temperature: float = 0.8, seed: int = SEED,
                     model_path: str | None = None) -> DataFrame:
