@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -167,17 +168,25 @@ def test_toxicity_scores(spark, data_root):
     assert hits[1, 1] >= 0.8 * (hits[1, 1] + hits[1, 0]) and hits[0, 1] <= 0.05 * (hits[0, 1] + hits[0, 0])
 
 
-def test_pipeline(spark, folder, tokenizer):
-    """Packed sequences hold whole documents, none of them toxic, repeated in its group or with a known secret."""
+def test_pipeline(spark, folder):
+    """Packed sequences hold no toxic document and one of each group; the texts that are mixed hold no known secret."""
     texts = defaultdict(set)
     for doc in table(folder, "documents"):
         texts[doc["doc_id"]].add(doc["text"])
     pieces = corpus_pipeline.run(spark, folder).select("doc_id", "sequence_id", "start", "length", "doc_tokens", "ids").collect()
     kept = {r["doc_id"] for r in pieces}
     assert kept <= texts.keys() and len(kept) > len(texts) / 4
-    model = Tokenizer.from_file(tokenizer("word_bpe_49k.json"))
     for r in pieces:
         assert len(r["ids"]) == 4 * r["length"] and r["start"] + r["length"] <= r["doc_tokens"]
-        assert not re.search("AKIA[A-Z0-9]{16}", model.decode(np.frombuffer(r["ids"], "<u4").tolist()))
     groups = {r["doc_id"]: r["component_id"] for r in jobs.near_duplicates(spark, folder).collect()}
     assert len({groups[i] for i in kept}) == len(kept)
+    predicted = defaultdict(set)
+    for r in jobs.toxicity_scores(spark, folder).collect():
+        predicted[r["doc_id"]].add(r["predicted"])
+    assert {1} in predicted.values() and not any(predicted[i] == {1} for i in kept)
+    # a made-up credential after every third text
+    planted = F.when(F.col("doc_id") % 3 == 0, F.concat(F.lit(" token = "), F.md5(F.col("doc_id").cast("string")))).otherwise("")
+    docs = spark.read.parquet(f"{folder}/documents.parquet").withColumn("text", F.concat("text", planted))
+    masked = corpus_pipeline.remove_secrets(spark, docs, folder)
+    known = F.col("text").rlike("AKIA[A-Z0-9]{16}|[0-9a-f]{24}")
+    assert docs.where(known).count() > 0 and masked.where(known).count() == 0 and masked.count() == docs.count()
