@@ -5,15 +5,18 @@ Each job is a function ``(spark, tables_dir) -> DataFrame``.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from labelkit.functions.core import FEATURES, binarize_leading_sign, binarize_strict
 from labelkit.operators import joins, profile
+from labelkit.operators.clean import feature_scale, standardize_features
 from labelkit.operators.encode import label_dictionary as _label_dictionary
 from labelkit.operators.sampling import sample_per_class
 from labelkit.plans.tables import (
-    FAMILY, KEY, labelled_languoids, labelled_numeric_table, languoids, per_language_split_dataset, segments, strict_numeric_export,
+    FAMILY, KEY, labelled_languoids, labelled_numeric_table, languoids, per_language_split_dataset, segments, split_sounds, strict_numeric_export,
 )
 from labelkit.sources.tables import cut_lineage
 
@@ -37,7 +40,7 @@ def phoneme_feature_chart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def family_signal_ceiling(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The highest accuracy that a family classifier could reach from features, phoneme or both."""
-    rows = per_language_split_dataset(spark, tables_dir).groupBy("features", "phoneme", "label_id").agg(F.count(F.lit(1)).alias("n"))
+    rows = split_sounds(spark, tables_dir).label_rows("features", "phoneme").withColumnRenamed("rows", "n")
     inputs = {"features": ["features"], "phoneme": ["phoneme"], "both": ["features", "phoneme"]}
     return profile.best_possible_accuracy(cut_lineage(rows), inputs, "label_id")
 
