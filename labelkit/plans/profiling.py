@@ -304,10 +304,10 @@ def split_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def standardized_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Features standardised with training means and population variances."""
-    from labelkit.operators.clean import standardize_features
-    d = per_language_split_dataset(spark, tables_dir)
-    z = standardize_features(d, "features", F.col("split") == "train", len(FEATURES))
-    return z.select("row_id", "line_no", "split", "features")
+    split = split_sounds(spark, tables_dir)
+    scale = feature_scale(split.side("train").sounds(), "features", "rows")
+    return split.each(lambda sounds: standardize_features(sounds, "features", *scale)).rows().select(
+        "row_id", "line_no", "split", "features")
 
 
 # --- bags and approximate profiles --------------------------------------------------------
