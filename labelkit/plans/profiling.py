@@ -291,8 +291,7 @@ def feature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of every feature pair on the training rows."""
-    d = per_language_split_dataset(spark, tables_dir).where(F.col("split") == "train")
-    return profile.feature_correlation(d, "features", FEATURES)
+    return profile.feature_correlation(split_sounds(spark, tables_dir).side("train").sounds(), "features", FEATURES, weight="rows")
 
 
 def split_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
