@@ -286,7 +286,7 @@ def split_feature_distribution(spark: SparkSession, tables_dir: str) -> DataFram
 
 def feature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Twenty equal-width bins per split and feature."""
-    return profile.feature_histogram(per_language_split_dataset(spark, tables_dir), "split", "features", FEATURES, 20)
+    return profile.feature_histogram(split_sounds(spark, tables_dir).sounds(), "split", "features", FEATURES, 20, weight="rows")
 
 
 def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
