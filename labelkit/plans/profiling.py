@@ -281,7 +281,7 @@ def split_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_feature_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and percentage of each feature value within each split."""
-    return profile.split_feature_distribution(per_language_split_dataset(spark, tables_dir), "split", "features", FEATURES)
+    return profile.split_feature_distribution(split_sounds(spark, tables_dir).sounds(), "split", "features", FEATURES, weight="rows")
 
 
 def feature_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
