@@ -296,8 +296,12 @@ def feature_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The five first rows of each split by (row_id, line_no)."""
-    d = per_language_split_dataset(spark, tables_dir)
-    return profile.preview(d, ["row_id", "line_no"], 5, by="split").select(
+    # the first rows come from the first sounds, so only these are multiplied
+    order = ["row_id", "line_no"]
+    split = split_sounds(spark, tables_dir)
+    first = replace(split, keyed=profile.preview(split.keyed, order, 5, by="split").drop("rank"),
+                    keyless=profile.preview(split.keyless, ["row_id", "first"], 5, by="split").drop("rank"))
+    return profile.preview(first.rows(), order, 5, by="split").select(
         "split", "rank", "row_id", "line_no", "language_name", "phoneme", "label_id")
 
 
