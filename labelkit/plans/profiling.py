@@ -269,8 +269,8 @@ def class_size_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per split: rows, label range, distinct labels and languages."""
-    d = per_language_split_dataset(spark, tables_dir)
-    return profile.split_summary(d, "split", "label_id", "language_name").select(
+    counts = split_sounds(spark, tables_dir).label_rows("split", "language_name")
+    return profile.split_summary(counts, "split", "label_id", "language_name", weight="rows").select(
         "split", "rows", "min_label", "max_label", "labels", "languages")
 
 
