@@ -256,9 +256,8 @@ def processed_label_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and percentage per label id, overall ('all') and within 'train' and 'test'."""
-    d = per_language_split_dataset(spark, tables_dir)
-    return profile.class_distribution(d, "label_id", by="split").select(
-        "split", "label_id", F.col("rows").cast("long"), "percent")
+    counts = split_sounds(spark, tables_dir).label_rows("split")
+    return profile.class_distribution(counts, "label_id", by="split", weight="rows").select("split", "label_id", "rows", "percent")
 
 
 def class_size_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
