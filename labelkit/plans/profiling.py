@@ -16,7 +16,7 @@ from labelkit.operators.clean import feature_scale, standardize_features
 from labelkit.operators.encode import label_dictionary as _label_dictionary
 from labelkit.operators.sampling import sample_per_class
 from labelkit.plans.tables import (
-    FAMILY, KEY, labelled_languoids, labelled_numeric_table, languoids, per_language_split_dataset, segments, split_sounds, strict_numeric_export,
+    FAMILY, KEY, labelled_languoids, labelled_numeric_table, languoids, segments, split_sounds, strict_numeric_export,
 )
 from labelkit.sources.tables import cut_lineage
 
@@ -262,8 +262,7 @@ def class_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def class_size_bands(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training classes under 50 rows, 50 to 499, 500 or more, and SMOTE-eligible (5 to 49)."""
-    d = per_language_split_dataset(spark, tables_dir).where(F.col("split") == "train")
-    return profile.class_size_bands(d, "label_id")
+    return profile.class_size_bands(split_sounds(spark, tables_dir).side("train").label_rows(), "label_id", weight="rows")
 
 
 def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -275,7 +274,7 @@ def split_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def split_group_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train and test rows per language name."""
-    return profile.split_group_counts(per_language_split_dataset(spark, tables_dir), "split", "language_name")
+    return profile.split_group_counts(split_sounds(spark, tables_dir).sounds(), "split", "language_name", weight="rows")
 
 
 def split_feature_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
