@@ -72,6 +72,20 @@ def test_rows_of_tiny_classes_are_drawn_in_full_when_dealt_over_repeats(spark, m
     assert sorted(r["draw"] for r in again) == list(range(1, 905))
 
 
+def test_copies_are_drawn_from_all_blocks_of_a_class_and_never_shuffled(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "BLOCK", 20)
+    monkeypatch.setattr(sampling, "DRAWS", 50)
+    out = sampling.oversample_random(labelled(spark, {0: 5000, 1: 200, 2: 1}), "label_id", ["row_id"], 42)
+    rows = out.collect()
+    assert Counter(r["label_id"] for r in rows) == {0: 5000, 1: 5000, 2: 5000}
+    assert sorted(r["copy"] for r in rows if r["label_id"] == 1 and r["copy"]) == list(range(1, 4801))
+    times = Counter(r["row_id"] for r in rows if r["label_id"] == 1)
+    # 24 copies of each row are expected, with a standard deviation of 5
+    assert len(times) == 200 and 3 < min(times.values()) and max(times.values()) < 55
+    plan = out._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("_draw") < plan.index("RepartitionByExpression")
+
+
 def test_weighted_resample_draws_as_many_rows_and_balances_classes(spark):
     df = labelled(spark).select("row_id", "label_id")
     out = sampling.resample_weighted(df, "label_id", ["row_id"], 42).collect()
