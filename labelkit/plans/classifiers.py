@@ -100,14 +100,9 @@ def _scored_rows(model, split: SplitSounds) -> DataFrame:
 def feature_classifier(spark: SparkSession, tables_dir: str, seed: int = SEED, hidden: tuple[int, ...] = (64,),
                        max_iter: int = 100) -> DataFrame:
     """Family from the 37-value feature vector with a multilayer perceptron, no rebalancing."""
-    split = split_sounds(spark, tables_dir).each(lambda sounds: sounds.withColumn("_x", array_to_vector("features")))
-    train = split.side("train").rows().select("_x", F.col("label_id").cast("double").alias("_label"), "label_id")
-    train = stored(train, "feature-classifier-rows")
-    classes = train.agg(F.max("label_id")).first()[0] + 1
-    mlp = MultilayerPerceptronClassifier(featuresCol="_x", labelCol="_label", layers=[len(FEATURES), *hidden, classes],
-                                         maxIter=max_iter, seed=seed, blockSize=256)
-    model = mlp.fit(train)
-    return split.side("test").each(lambda sounds: _predicted(model, sounds)).rows().select(*IDS, "label_id", "prediction")
+    split = split_sounds(spark, tables_dir)
+    layers = [len(FEATURES), *hidden, _classes(split)]
+    return _scored_rows(fit_network(split.side("train").label_rows("features"), layers, [max_iter], seed=seed).model, split)
 
 
 def _segment_rows(d: DataFrame, seed: int) -> tuple[DataFrame, DataFrame]:
