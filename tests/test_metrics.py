@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import random
+import time
 
 import numpy as np
 import pytest
@@ -83,6 +84,15 @@ def test_tempered_probabilities_sum_to_one_and_keep_the_argmax(spark):
         assert r["top_class"] == best
 
 
+def test_time_for_probabilities_grows_with_the_classes_not_their_cube(spark):
+    scores = [math.sin(i) for i in range(2000)]
+    started = time.monotonic()
+    row = metrics.tempered_probabilities(spark.createDataFrame([(scores,)], "logits array<double>"), temperature=0.5).first()
+    assert time.monotonic() - started < 60
+    total = sum(math.exp(s / 0.5) for s in scores)
+    assert all(math.isclose(p, math.exp(s / 0.5) / total, rel_tol=1e-9) for p, s in zip(row["probabilities"], scores))
+
+
 def brute_early_stop(losses, patience=20, min_round=32):
     best_so_far, improves = None, {}
     for rnd in sorted(losses):
