@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from labelkit.functions.core import FEATURES, binarize_leading_sign, binarize_strict
 from labelkit.operators import joins, profile
-from labelkit.operators.clean import feature_scale, standardize_features
+from labelkit.operators.clean import binarize_features, feature_scale, fill_missing, standardize_features
 from labelkit.operators.encode import label_dictionary as _label_dictionary
 from labelkit.operators.sampling import sample_per_class
 from labelkit.plans.tables import (
-    FAMILY, KEY, labelled_languoids, labelled_numeric_table, languoids, segments, split_sounds, strict_numeric_export,
+    FAMILY, KEY, labelled_languoids, labelled_numeric_table, labelled_rows, languoids, segments, split_sounds, strict_numeric_export,
 )
 from labelkit.sources.tables import cut_lineage
 
@@ -215,10 +215,15 @@ def label_dictionary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def language_feature_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per language: sounds, family and the mean of each feature as an ordered array."""
-    t = labelled_numeric_table(spark, tables_dir)
-    g = t.groupBy(KEY).agg(F.count(F.lit(1)).alias("sounds"), F.max_by(FAMILY, "row_id").alias(FAMILY),
-                           *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(FEATURES)])
+    """Per language: sounds, family and the mean of each feature as an ordered array.
+
+    Sounds are averaged where they are read, before languages meet their families, so that the sounds of a
+    large language never come together in one task.
+    """
+    sounds = segments(spark, tables_dir).where(F.col(KEY).isNotNull())
+    numeric = fill_missing(binarize_features(sounds, FEATURES, "leading_sign"), FEATURES, 0.0)
+    means = numeric.groupBy(KEY).agg(F.count(F.lit(1)).alias("sounds"), *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(FEATURES)])
+    g = labelled_rows(means, languoids(spark, tables_dir))
     return g.select(KEY, FAMILY, "sounds", F.array(*[F.col(f"_m{i}") for i in range(len(FEATURES))]).alias("feature_shares"))
 
 
@@ -227,7 +232,6 @@ def dataset_quality_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     missing and irregular feature cells of the labelled rows before filling."""
     seg = segments(spark, tables_dir)
     lang = languoids(spark, tables_dir)
-    from labelkit.plans.tables import labelled_rows
     raw = labelled_rows(seg, lang)
     missing = sum((F.when(F.col(c).isNull() | (F.col(c) == ""), 1).otherwise(0) for c in FEATURES), F.lit(0))
     irregular = sum((F.when(F.col(c).isNotNull() & ~F.col(c).isin("+", "-", "0"), 1).otherwise(0) for c in FEATURES), F.lit(0))

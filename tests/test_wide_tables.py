@@ -7,8 +7,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from labelkit.functions.core import binarize, binarize_all
-from labelkit.plans import tables
+from labelkit.functions.core import FEATURES, binarize, binarize_all
+from labelkit.plans import profiling, tables
 
 JIT_LIMIT = 8000  # bytes of a method above which the JVM only interprets it
 
@@ -34,3 +34,13 @@ def test_numeric_tables_run_as_compiled_code(spark, small_dir, table):
         assert longest_method(table(spark, small_dir)) <= JIT_LIMIT
     finally:
         spark.conf.unset("spark.sql.adaptive.enabled")
+
+
+def test_sounds_are_averaged_before_languages_meet_their_families(spark, small_dir):
+    profile = profiling.language_feature_profile(spark, small_dir)
+    plan = profile._jdf.queryExecution().optimizedPlan().toString()
+    assert re.search(r"Join|Aggregate", plan).group() == "Join"
+    rows = tables.labelled_numeric_table(spark, small_dir)
+    means = rows.groupBy(tables.KEY).agg(F.array(*(F.avg(c) for c in FEATURES)).alias("means"), F.count(F.lit(1)).alias("n"))
+    both = profile.join(means, tables.KEY, "full_outer")
+    assert both.where(~F.col("feature_shares").eqNullSafe(F.col("means")) | ~F.col("sounds").eqNullSafe(F.col("n"))).isEmpty()
