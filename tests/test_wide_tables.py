@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from labelkit.functions.core import FEATURES, binarize, binarize_all
-from labelkit.plans import profiling, tables
+from labelkit.plans import profiling, sampling, tables
 
 JIT_LIMIT = 8000  # bytes of a method above which the JVM only interprets it
 
@@ -44,3 +44,8 @@ def test_sounds_are_averaged_before_languages_meet_their_families(spark, small_d
     means = rows.groupBy(tables.KEY).agg(F.array(*(F.avg(c) for c in FEATURES)).alias("means"), F.count(F.lit(1)).alias("n"))
     both = profile.join(means, tables.KEY, "full_outer")
     assert both.where(~F.col("feature_shares").eqNullSafe(F.col("means")) | ~F.col("sounds").eqNullSafe(F.col("n"))).isEmpty()
+
+
+def test_phoneme_vectors_are_not_shuffled(spark, small_dir):
+    plan = sampling.pooled_bag_embeddings(spark, small_dir, dim=4)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("BroadcastHashJoin")]
