@@ -86,6 +86,17 @@ def test_copies_are_drawn_from_all_blocks_of_a_class_and_never_shuffled(spark, m
     assert plan.index("_draw") < plan.index("RepartitionByExpression")
 
 
+def test_copies_are_counted_without_being_made(spark, monkeypatch):
+    monkeypatch.setattr(sampling, "BLOCK", 20)
+    df = labelled(spark, {0: 3000, 1: 200, 2: 1, 3: 3000}).unionByName(spark.createDataFrame([(9000, None, [0.0])], "row_id long, label_id int, features array<double>"))
+    counted = sampling.oversampled_counts(df, "label_id", ["row_id"], 42)
+    copies = Counter(r["row_id"] for r in sampling.oversample_random(df, "label_id", ["row_id"], 42).collect())
+    rows = counted.collect()
+    assert {r["row_id"]: r["copies"] for r in rows} == copies and len(rows) == 6202
+    # one row stands for all its copies at every step
+    assert "sequence(" not in counted._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_weighted_resample_draws_as_many_rows_and_balances_classes(spark):
     df = labelled(spark).select("row_id", "label_id")
     out = sampling.resample_weighted(df, "label_id", ["row_id"], 42).collect()
