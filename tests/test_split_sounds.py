@@ -4,11 +4,14 @@ from __future__ import annotations
 
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from labelkit.functions.core import FEATURES
+from labelkit.operators.sampling import permuted
 from labelkit.plans import profiling, tables
+from labelkit.plans.sampling import training_shards
 
 KEYLESS_SOUNDS, KEYLESS_LINES = 23, 11
 
@@ -66,3 +69,22 @@ def test_standardised_features_use_the_statistics_of_all_training_rows(spark, ke
     expected = rows.select("row_id", "line_no", ((F.get("features", 0) - mean) / (variance + 1e-5) ** 0.5).alias("z")).collect()
     found = profiling.standardized_features(spark, keyless_dir).select("row_id", "line_no", F.get("features", 0).alias("z")).collect()
     assert sorted(map(tuple, found)) == [pytest.approx(tuple(r)) for r in sorted(expected)]
+
+
+def test_training_rows_are_shuffled_by_number_and_not_sorted(spark, keyless_dir):
+    out = training_shards(spark, keyless_dir)
+    rows = out.collect()
+    assert sorted(r["position"] for r in rows) == list(range(len(rows)))
+    assert all(r["batch"] == r["position"] // 128 for r in rows)
+    train = tables.per_language_split_dataset(spark, keyless_dir).where("split = 'train'")
+    assert Counter((r["row_id"], r["line_no"]) for r in rows) == Counter((r["row_id"], r["line_no"]) for r in train.collect())
+    # only the languoid lines are numbered by a window
+    assert out._jdf.queryExecution().optimizedPlan().toString().count("Window [") == 1
+    assert training_shards(spark, keyless_dir).exceptAll(out).isEmpty()
+
+
+def test_every_size_is_permuted():
+    for total in (1, 2, 3, 17, 1000, 4097):
+        placed = permuted(np.arange(total), total, 42)
+        assert sorted(placed) == list(range(total))
+    assert abs(np.corrcoef(np.arange(4097), placed)[0, 1]) < 0.1
