@@ -93,8 +93,8 @@ def test_copies_are_counted_without_being_made(spark, monkeypatch):
     copies = Counter(r["row_id"] for r in sampling.oversample_random(df, "label_id", ["row_id"], 42).collect())
     rows = counted.collect()
     assert {r["row_id"]: r["copies"] for r in rows} == copies and len(rows) == 6202
-    # one row stands for all its copies at every step
-    assert "sequence(" not in counted._jdf.queryExecution().optimizedPlan().toString()
+    # copies are counted by their place in a block, and no block gathers its rows for them
+    assert "collect_list" not in counted._jdf.queryExecution().optimizedPlan().toString()
 
 
 def test_weighted_resample_draws_as_many_rows_and_balances_classes(spark):
